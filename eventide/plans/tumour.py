@@ -204,3 +204,54 @@ def _fixed_linear_model():
 def apply_model_fn_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load(spark, data_dir, "tumour_features")
     return apply_model_fn(rows, _fixed_linear_model, list(FEATURES)).select("sample_id", "prediction")
+
+
+# Single-feature diagnosis scores ------------------------------------------
+
+def feature_roc_curve_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC curve of the diagnosis with mean radius alone as the score."""
+    from eventide.operators.metrics import roc_curve
+    return roc_curve(tumour_rows(spark, data_dir), "diagnosis", "mean_radius")
+
+
+def feature_roc_auc_grade_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AUC and grade of each feature used alone as a score, all features in one pass."""
+    from eventide.operators.metrics import grade
+    rows = tumour_rows(spark, data_dir)
+    long = rows.select("diagnosis", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("score")) for c in FEATURES
+    ])).alias("fs")).select("diagnosis", "fs.feature", "fs.score")
+    auc = roc_auc(long, "diagnosis", "score", group="feature")
+    return auc.select("feature", "auc", grade(F.col("auc")).alias("grade"))
+
+
+# DuckDB statements over the tables registered as views under their own names.
+_PAIRED = """
+WITH t AS (SELECT f.*, l.diagnosis FROM tumour_features f JOIN tumour_labels l USING (sample_id))
+"""
+
+FEATURE_ROC_CURVE_SQL = _PAIRED + """
+, c AS (SELECT mean_radius AS t, count(*) FILTER (WHERE diagnosis = 1) AS pos,
+               count(*) FILTER (WHERE diagnosis <> 1) AS neg
+        FROM t WHERE mean_radius IS NOT NULL GROUP BY 1),
+tot AS (SELECT sum(pos) AS P, sum(neg) AS N FROM c)
+SELECT c.t AS threshold,
+       CAST(sum(neg) OVER (ORDER BY c.t DESC) AS DOUBLE) / nullif(N, 0) AS fpr,
+       CAST(sum(pos) OVER (ORDER BY c.t DESC) AS DOUBLE) / nullif(P, 0) AS tpr
+FROM c, tot
+"""
+
+FEATURE_ROC_AUC_GRADE_SQL = _PAIRED + ", long AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c} AS s, diagnosis FROM t WHERE {c} IS NOT NULL" for c in FEATURES
+) + """), pairs AS (
+  SELECT feature,
+         sum(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0.0 END) AS wins,
+         count(*) AS n_pairs
+  FROM long p JOIN long n USING (feature) WHERE p.diagnosis = 1 AND n.diagnosis <> 1
+  GROUP BY feature)
+SELECT feature, wins / n_pairs AS auc,
+       CASE WHEN wins / n_pairs > 0.9 THEN 'good' WHEN wins / n_pairs > 0.8 THEN 'fair'
+            WHEN wins / n_pairs > 0.7 THEN 'decent' WHEN wins / n_pairs > 0.6 THEN 'not great'
+            ELSE 'poor' END AS grade
+FROM pairs
+"""
