@@ -9,8 +9,13 @@ of every tree being grown is one Spark job:
    forest) into histograms keyed by (slot, node, feature, bin);
 2. Spark adds the partial histograms of all tasks (map-side combine, then a
    shuffle on the key);
-3. ``applyInPandas`` grouped by (slot, node) picks each node's best split on
-   the executors, so only one row per node reaches the driver.
+3. the histograms are repartitioned by (slot, node) and ``mapInPandas`` picks
+   every node's best split on the executors, vectorised over the nodes of a
+   partition, so only one row per node reaches the driver.
+
+When the summed histogram is provably small (bounded by pending nodes x
+features x bins and by training rows x features), steps 2 and 3 run on the
+driver instead, which saves two shuffles per level on small tables.
 
 A *slot* is one tree being grown: a class of a softmax round, one tree of a
 forest, or one hyperparameter trial, so many trees share every pass. After a
@@ -164,9 +169,6 @@ def cuts_from_table(table: DataFrame) -> dict[str, list[float]]:
 
 # ---------------------------------------------------------------- split search
 
-HIST_STATS = 4  # gradient, hessian, count, spare (class counts use their own width)
-
-
 def _soft(g, alpha):
     return np.sign(g) * np.maximum(np.abs(g) - alpha, 0.0)
 
