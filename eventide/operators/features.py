@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.models.prep import (
     ArrayAssembler, MaxScalerModel, OneHotModel, SlotVocabularyModel, StandardScalerModel,
 )
-from eventide.operators.quantiles import long_values, value_at_ranks
+from eventide.operators.quantiles import long_values, value_at_ranks, value_counts_of
 
 MAX_ONE_HOT_VALUES = 10_000
 
@@ -106,15 +106,10 @@ def array_assembler(numeric: Sequence[str], slotted: Sequence[str], width: int,
 
 def quantile_cuts(df: DataFrame, cols: Sequence[str], max_bins: int = 256) -> DataFrame:
     """Exact cut points: for k in 1..max_bins-1 the value at 1-based rank ceil(k n / max_bins)."""
-    values = long_values(df, cols).persist()
-    try:
-        counts = {r["feature"]: r["n"] for r in
-                  values.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
-        ranks = {c: sorted({math.ceil(k * counts[c] / max_bins) - 1 for k in range(1, max_bins)})
-                 for c in cols if counts.get(c)}
-        found = value_at_ranks(df, cols, ranks, values=values)
-    finally:
-        values.unpersist()
+    counts = value_counts_of(df, cols)
+    ranks = {c: sorted({math.ceil(k * counts[c] / max_bins) - 1 for k in range(1, max_bins)})
+             for c in cols if counts.get(c)}
+    found = value_at_ranks(df, cols, ranks, counts=counts)
     rows = []
     for c in cols:
         cuts = sorted(set(found.get(c, {}).values()))

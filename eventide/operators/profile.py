@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.quantiles import interpolated_quantiles, long_values
+from eventide.operators.quantiles import interpolated_quantiles
 
 
 def _stats_frame(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
@@ -23,26 +23,25 @@ def _stats_frame(df: DataFrame, rows: list[tuple], schema: str) -> DataFrame:
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample std, min, interpolated quartiles, max (NULLs ignored)."""
-    values = long_values(df, cols).persist()
-    try:
-        base = {r["feature"]: r for r in values.groupBy("feature").agg(
-            F.count(F.lit(1)).alias("count"), F.avg("x").alias("mean"),
-            F.stddev_samp("x").alias("std"), F.min("x").alias("min"),
-            F.max("x").alias("max")).collect()}
-        counts = {c: base[c]["count"] for c in base}
-        qs = interpolated_quantiles(df, cols, [0.25, 0.5, 0.75], counts=counts, values=values)
-    finally:
-        values.unpersist()
+    exprs = []
+    for c in cols:
+        x = F.col(c).cast("double")
+        x = F.when(~F.isnan(x), x)
+        exprs += [F.count(x).alias(f"{c}__n"), F.avg(x).alias(f"{c}__mean"),
+                  F.stddev_samp(x).alias(f"{c}__std"), F.min(x).alias(f"{c}__min"),
+                  F.max(x).alias(f"{c}__max")]
+    r = df.agg(*exprs).first()
+    counts = {c: int(r[f"{c}__n"]) for c in cols}
+    qs = interpolated_quantiles(df, cols, [0.25, 0.5, 0.75], counts=counts)
     rows = []
     for c in cols:
-        r = base.get(c)
-        if r is None:
+        if counts[c] == 0:
             rows.append((c, 0, None, None, None, None, None, None, None))
             continue
-        std = r["std"]
+        std = r[f"{c}__std"]
         if std is not None and math.isnan(std):
             std = None
-        rows.append((c, r["count"], r["mean"], std, r["min"], *qs[c], r["max"]))
+        rows.append((c, counts[c], r[f"{c}__mean"], std, r[f"{c}__min"], *qs[c], r[f"{c}__max"]))
     return _stats_frame(df, rows, "feature string, count bigint, mean double, std double, "
                         "min double, p25 double, p50 double, p75 double, max double")
 
@@ -82,27 +81,73 @@ def skewness(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _stats_frame(df, rows, "feature string, skewness double")
 
 
+def _merge_moments(a, b):
+    """Combine (n, mean_x, mean_y, c_xy, m2_x, m2_y) of two row sets (Chan et al. 1979)."""
+    n = a[0] + b[0]
+    if a[0] == 0:
+        return b
+    if b[0] == 0:
+        return a
+    dx, dy = b[1] - a[1], b[2] - a[2]
+    f = a[0] * b[0] / n
+    return (n, a[1] + dx * b[0] / n, a[2] + dy * b[0] / n, a[3] + b[3] + dx * dy * f,
+            a[4] + b[4] + dx * dx * f, a[5] + b[5] + dy * dy * f)
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair over pairwise complete rows, in one pass."""
-    exprs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            exprs += [F.corr(xa, xb).alias(f"{a}__{b}__r"), F.count(xa).alias(f"{a}__{b}__n"),
-                      F.var_pop(xa).alias(f"{a}__{b}__va"), F.var_pop(xb).alias(f"{a}__{b}__vb")]
-    r = df.agg(*exprs).collect()[0]
+    """Pearson correlation of every ordered pair over pairwise complete rows.
+
+    Each task computes, per column pair, the count, means and centred
+    co-moments of its rows with both values present; the driver merges these
+    per-task moments, so the work is one pass and the collected size is tasks
+    times pairs.
+    """
+    import numpy as np
+    import pyarrow as pa
+    k = len(cols)
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+
+    def moments(batches):
+        acc = {p: (0, 0.0, 0.0, 0.0, 0.0, 0.0) for p in pairs}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = np.column_stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.float64)
+                                 for c in cols])
+            ok = ~np.isnan(x)
+            for i, j in pairs:
+                m = ok[:, i] & ok[:, j]
+                n = int(m.sum())
+                if n == 0:
+                    continue
+                a, b = x[m, i], x[m, j]
+                ma, mb = a.mean(), b.mean()
+                da, db = a - ma, b - mb
+                part = (n, ma, mb, float(da @ db), float(da @ da), float(db @ db))
+                acc[(i, j)] = _merge_moments(acc[(i, j)], part)
+        rows = [(i, j, *acc[(i, j)]) for i, j in pairs]
+        names = ["i", "j", "n", "mx", "my", "cxy", "m2x", "m2y"]
+        yield pa.RecordBatch.from_arrays([pa.array([r[t] for r in rows]) for t in range(8)],
+                                         names=names)
+
+    numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    parts = numeric.mapInArrow(moments, "i long, j long, n long, mx double, my double, "
+                                        "cxy double, m2x double, m2y double").collect()
+    merged = {p: (0, 0.0, 0.0, 0.0, 0.0, 0.0) for p in pairs}
+    for r in parts:
+        key = (r["i"], r["j"])
+        merged[key] = _merge_moments(merged[key], tuple(r[t] for t in
+                                                        ("n", "mx", "my", "cxy", "m2x", "m2y")))
     value: dict[tuple[str, str], float | None] = {}
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            n, va, vb = r[f"{a}__{b}__n"], r[f"{a}__{b}__va"], r[f"{a}__{b}__vb"]
-            corr = r[f"{a}__{b}__r"]
-            if n < 2 or not va or not vb or corr is None or math.isnan(corr):
-                corr = None
-            elif a == b:
-                corr = 1.0
-            value[(a, b)] = value[(b, a)] = corr
+    for (i, j), (n, _, _, cxy, m2x, m2y) in merged.items():
+        a, b = cols[i], cols[j]
+        if n < 2 or m2x <= 0 or m2y <= 0:
+            corr = None
+        elif i == j:
+            corr = 1.0
+        else:
+            corr = max(-1.0, min(1.0, cxy / math.sqrt(m2x * m2y)))
+        value[(a, b)] = value[(b, a)] = corr
     rows = [(a, b, value[(a, b)]) for a in cols for b in cols]
     return _stats_frame(df, rows, "col_a string, col_b string, corr double")
 

@@ -2,11 +2,11 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer. Here the values are instead cut into value-range buckets at
-approximate quantiles, duplicates collapse in a map-side count per
-(feature, bucket, value), bucket totals give each bucket's rank offset, and
-only the buckets that hold a wanted rank are ranked, each in its own window
-partition over distinct values. Memory per task is bounded by a bucket's
-distinct values, not by the column.
+approximate quantiles (about VALUES_PER_BUCKET values each), duplicates
+collapse in a map-side count per (feature, bucket, value), bucket totals give
+each bucket's rank offset, and only the buckets that hold a wanted rank are
+ranked, each in its own window partition over distinct values. Memory per
+task is bounded by a bucket's distinct values, not by the column.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 512
+VALUES_PER_BUCKET = 200_000
+MIN_BUCKETS, MAX_BUCKETS = 16, 8192
 
 
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -28,37 +29,52 @@ def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return stacked.where(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def _bucket_cuts(values: DataFrame, cols: Sequence[str], buckets: int) -> dict[str, list[float]]:
-    probs = [i / buckets for i in range(1, buckets)]
-    rows = (values.groupBy("feature")
-            .agg(F.percentile_approx("x", probs, 10 * buckets).alias("cuts"))
-            .collect())
-    found = {r["feature"]: sorted(set(r["cuts"] or [])) for r in rows}
-    return {c: found.get(c, []) for c in cols}
+def value_counts_of(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
+    """Non-NULL, non-NaN values per column, in one aggregation."""
+    row = df.agg(*[F.count(F.when(~F.isnan(F.col(c).cast("double")), F.lit(1))).alias(c)
+                   for c in cols]).first()
+    return {c: int(row[c]) for c in cols}
 
 
-def _with_bucket(values: DataFrame, cuts: dict[str, list[float]]) -> DataFrame:
-    spark = values.sparkSession
-    cut_rows = [(c, v) for c, vs in cuts.items() for v in vs]
-    if not cut_rows:
-        return values.withColumn("bucket", F.lit(0))
-    cut_df = spark.createDataFrame(cut_rows, "feature string, cut double")
-    arrays = cut_df.groupBy("feature").agg(F.array_sort(F.collect_list("cut")).alias("cuts"))
-    # The cut table holds at most buckets - 1 values per feature.
-    joined = values.join(F.broadcast(arrays), "feature", "left")
-    bucket = F.coalesce(F.size(F.filter(F.col("cuts"), lambda c: c <= F.col("x"))), F.lit(0))
-    return joined.select("feature", "x", bucket.alias("bucket"))
+def bucket_count(n: int) -> int:
+    """Buckets so that one bucket holds about VALUES_PER_BUCKET values."""
+    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n / VALUES_PER_BUCKET))))
 
 
-def value_at_ranks(df: DataFrame, cols: Sequence[str],
-                   ranks: dict[str, Sequence[int]], buckets: int = DEFAULT_BUCKETS,
-                   values: DataFrame | None = None) -> dict[str, dict[int, float]]:
+def bucketed_values(df: DataFrame, cols: Sequence[str], counts: dict[str, int]) -> DataFrame:
+    """(feature, x, bucket) rows; buckets are value ranges cut at approximate quantiles.
+
+    Cut points come from one ``percentile_approx`` pass over the wide table;
+    ``Bucketizer`` then finds each value's bucket by binary search, so the cost
+    per value grows with the logarithm of the bucket count.
+    """
+    from pyspark.ml.feature import Bucketizer
+    wanted = [c for c in cols if counts.get(c)]
+    if not wanted:
+        return df.sparkSession.createDataFrame([], "feature string, x double, bucket int")
+    aggs = []
+    for c in wanted:
+        b = bucket_count(counts[c])
+        aggs.append(F.percentile_approx(F.col(c).cast("double"), [i / b for i in range(1, b)],
+                                        10 * b).alias(c))
+    row = df.agg(*aggs).first()
+    splits = [[-math.inf, *sorted({float(v) for v in (row[c] or [])}), math.inf] for c in wanted]
+    wide = df.select(*[F.col(c).cast("double").alias(c) for c in wanted])
+    bucketizer = Bucketizer(splitsArray=splits, inputCols=wanted,
+                            outputCols=[f"{c}__bucket" for c in wanted], handleInvalid="keep")
+    stacked = bucketizer.transform(wide).select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).alias("x"),
+                 F.col(f"{c}__bucket").cast("int").alias("bucket")) for c in wanted
+    ])).alias("kv")).select("kv.*")
+    return stacked.where(F.col("x").isNotNull() & ~F.isnan("x"))
+
+
+def value_at_ranks(df: DataFrame, cols: Sequence[str], ranks: dict[str, Sequence[int]],
+                   counts: dict[str, int] | None = None) -> dict[str, dict[int, float]]:
     """Exact values at 0-based ranks of the sorted non-NULL values of each column."""
-    values = values if values is not None else long_values(df, cols)
-    cuts = _bucket_cuts(values, cols, buckets)
-    counted = (_with_bucket(values, cuts)
-               .groupBy("feature", "bucket", "x").agg(F.count(F.lit(1)).alias("n")))
-    counted = counted.persist()
+    counts = counts if counts is not None else value_counts_of(df, cols)
+    counted = (bucketed_values(df, cols, counts)
+               .groupBy("feature", "bucket", "x").agg(F.count(F.lit(1)).alias("n"))).persist()
     try:
         totals = counted.groupBy("feature", "bucket").agg(F.sum("n").alias("n")).collect()
         per_feature: dict[str, list[tuple[int, int]]] = {}
@@ -75,12 +91,12 @@ def value_at_ranks(df: DataFrame, cols: Sequence[str],
             for rank in ranks.get(feature, []):
                 for bucket, lo, hi in bounds:
                     if lo <= rank < hi:
-                        wanted.append((feature, bucket, lo, int(rank)))
+                        wanted.append((feature, int(bucket), int(lo), int(rank)))
                         break
         if not wanted:
             return {c: {} for c in cols}
-        spark = df.sparkSession
-        wanted_df = spark.createDataFrame(
+        # One row per wanted rank: bounded by the number of requested ranks.
+        wanted_df = df.sparkSession.createDataFrame(
             wanted, "feature string, bucket int, offset long, rank long")
         keys = wanted_df.select("feature", "bucket", "offset").distinct()
         w = Window.partitionBy("feature", "bucket").orderBy("x")
@@ -99,13 +115,9 @@ def value_at_ranks(df: DataFrame, cols: Sequence[str],
 
 
 def interpolated_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
-                           counts: dict[str, int] | None = None,
-                           values: DataFrame | None = None) -> dict[str, list[float | None]]:
+                           counts: dict[str, int] | None = None) -> dict[str, list[float | None]]:
     """Quantiles with linear interpolation at position (n - 1) * q, per column."""
-    values = values if values is not None else long_values(df, cols)
-    if counts is None:
-        counts = {r["feature"]: r["n"] for r in
-                  values.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = counts if counts is not None else value_counts_of(df, cols)
     ranks: dict[str, set[int]] = {}
     for c in cols:
         n = counts.get(c, 0)
@@ -114,7 +126,7 @@ def interpolated_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[f
         for q in probs:
             pos = (n - 1) * q
             ranks.setdefault(c, set()).update({math.floor(pos), min(math.floor(pos) + 1, n - 1)})
-    found = value_at_ranks(df, cols, {c: sorted(r) for c, r in ranks.items()}, values=values)
+    found = value_at_ranks(df, cols, {c: sorted(r) for c, r in ranks.items()}, counts=counts)
     out: dict[str, list[float | None]] = {}
     for c in cols:
         n = counts.get(c, 0)
