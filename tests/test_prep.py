@@ -146,3 +146,15 @@ def test_churn_encoding(spark, sf_small):
     assert rows[0].feature == "country"
     assert [r.slot_index for r in rows] == list(range(len(rows)))
     assert rows[-1].feature == "dayofweek" and rows[-1].value is None
+
+
+def test_sample_requests_keeps_whole_requests(spark, sf_medium):
+    from eventide.plans import inputs
+    kept = inputs.sample_requests_table(spark, sf_medium)
+    log = inputs.scoring_requests(spark, sf_medium)
+    d = log.select("request_id").distinct().count()
+    k = kept.select("request_id").distinct().count()
+    assert abs(k - 0.8 * d) <= 4 * (0.16 * d) ** 0.5 + 1
+    partial = (log.join(kept.select("request_id").distinct(), "request_id", "left_semi")
+               .count())
+    assert partial == kept.count()
