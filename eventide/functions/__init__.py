@@ -1,6 +1,6 @@
 """Column expressions shared by the operators."""
 
 from eventide.functions.scalar import (
-    argmax_index, calendar_parts, clip_probability, hash_unit, ratio_round, recode,
-    session_key, sigmoid, round_half_down,
+    argmax_index, calendar_parts, cast_values, clip_probability, conditional, fill_missing,
+    hash_unit, ratio_round, recode, round_half_down, session_key, sigmoid,
 )

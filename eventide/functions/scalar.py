@@ -78,3 +78,22 @@ def recode(col: Column, mapping: Mapping, value_type: str | None = None) -> Colu
     lookup = F.create_map(*pairs)
     out = F.when(col.isNull(), F.lit(None)).otherwise(F.try_element_at(lookup, col))
     return out.cast(value_type) if value_type else out
+
+
+def fill_missing(df, defaults: Mapping[str, object]):
+    """Replace NULL in the listed columns by their defaults (``IFNULL``)."""
+    return df.select(*[F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults
+                       else F.col(c) for c in df.columns])
+
+
+def cast_values(col: Column, to: str, strict: bool = False) -> Column:
+    """Cast a column; a bad value gives NULL unless ``strict`` (then it raises under ANSI)."""
+    return col.cast(to) if strict else col.try_cast(to)
+
+
+def conditional(cases: list[tuple[Column, object]], default: object = None) -> Column:
+    """Searched ``CASE``: the first matching condition's value, else the default."""
+    out = None
+    for cond, value in cases:
+        out = F.when(cond, value) if out is None else out.when(cond, value)
+    return out.otherwise(default) if out is not None else F.lit(default)

@@ -56,3 +56,15 @@ def create_view(df: DataFrame, name: str, namespace: str | None = None) -> DataF
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     df.createOrReplaceTempView(name)
     return spark.table(name)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+             header: bool = True) -> DataFrame:
+    """CSV with a header row. Pass ``schema`` for production reads; without one the
+    types are inferred, which costs an extra pass over the files."""
+    reader = spark.read.option("header", str(header).lower())
+    if schema is not None:
+        reader = reader.schema(schema)
+    else:
+        reader = reader.option("inferSchema", "true")
+    return reader.csv(path)
