@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,9 +131,26 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([r[t] for r in rows]) for t in range(8)],
                                          names=names)
 
+    schema = "i long, j long, n long, mx double, my double, cxy double, m2x double, m2y double"
+
+    def merge_pairs(frames):
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if not len(pdf):
+            return
+        out = []
+        for (i, j), grp in pdf.groupby(["i", "j"], sort=False):
+            acc = (0, 0.0, 0.0, 0.0, 0.0, 0.0)
+            for row in grp.itertuples(index=False):
+                acc = _merge_moments(acc, (row.n, row.mx, row.my, row.cxy, row.m2x, row.m2y))
+            out.append((i, j, *acc))
+        yield pd.DataFrame(out, columns=["i", "j", "n", "mx", "my", "cxy", "m2x", "m2y"])
+
     numeric = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    parts = numeric.mapInArrow(moments, "i long, j long, n long, mx double, my double, "
-                                        "cxy double, m2x double, m2y double").collect()
+    per_task = numeric.mapInArrow(moments, schema)
+    if numeric.rdd.getNumPartitions() > 64:
+        # Merge the per-task moments of each pair on the executors: one row per pair remains.
+        per_task = per_task.repartition("i", "j").mapInPandas(merge_pairs, schema)
+    parts = per_task.collect()
     merged = {p: (0, 0.0, 0.0, 0.0, 0.0, 0.0) for p in pairs}
     for r in parts:
         key = (r["i"], r["j"])

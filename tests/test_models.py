@@ -127,3 +127,31 @@ def test_distances(spark):
     c = spark.createDataFrame([("f", "w", 1.0), ("n", "3", 1.0)], "feature string, bin string, share double")
     far = {r.feature: r.distance for r in M.distance_between(b, c, [], ["n"]).collect()}
     assert math.isclose(far["f"], 1.0) and math.isclose(far["n"], 1.0)
+
+
+def test_network_merge_on_executors_matches_driver_merge(spark):
+    # Made-up rows spread over many partitions so the executor-side merge runs.
+    rows = [(i, [i / 300.0], 2 * i / 300.0 + 1) for i in range(300)]
+    df = spark.createDataFrame(rows, "k long, x array<double>, y double")
+    prepared = N.prepare_rows(df, "k", "x", F.col("y"), F.lit(N.ROLE_TRAIN)).repartition(80, "_key")
+    spec = N.NetSpec(hidden=(4,), output="linear", loss="mse", lr=0.01, epochs=1, batch_size=8)
+    params = N.init_weights(1, spec)
+    state = {"m": [p * 0 for p in params], "v": [p * 0 for p in params], "t": 0}
+    merged, _, metrics = N._epoch_job(prepared.persist(), params, state, spec, 1, 1, 0, True)
+    few = prepared.coalesce(4)
+    direct, _, metrics4 = N._epoch_job(few, params, state, spec, 1, 1, 0, True)
+    assert abs(metrics[0] - metrics4[0]) < 1e-9
+    assert all(np.all(np.isfinite(a)) for a in merged)
+
+
+def test_correlation_merges_many_partitions(spark):
+    from eventide.operators.profile import correlation_matrix
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=500)
+    rows = [(float(a), float(a * 2 + b), None if i % 7 == 0 else float(b))
+            for i, (a, b) in enumerate(zip(x, rng.normal(size=500)))]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    many = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(df.repartition(90), ["a", "b", "c"]).collect()}
+    one = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(df.coalesce(1), ["a", "b", "c"]).collect()}
+    assert all(abs(many[k] - one[k]) < 1e-9 for k in one)
+    assert abs(one[("a", "b")] - np.corrcoef(x, [r[1] for r in rows])[0, 1]) < 1e-9
