@@ -57,9 +57,9 @@ class BoostParams:
 def prepare_rows(df: DataFrame, key: str, label, features: Sequence[str],
                  cuts: dict[str, list[float]], role) -> DataFrame:
     """Training layout: _key, _role (0 train, 1 validation, 2 test), _y, _bins."""
-    return df.select(F.col(key).cast("long").alias("_key"), role.cast("int").alias("_role"),
-                     label.cast("double").alias("_y"),
-                     T.bins_array(features, cuts).alias("_bins"))
+    return T.with_bins(df, features, cuts,
+                       [F.col(key).cast("long").alias("_key"), role.cast("int").alias("_role"),
+                        label.cast("double").alias("_y")])
 
 
 def _margins_array(batch: pa.RecordBatch, slots: int) -> np.ndarray:

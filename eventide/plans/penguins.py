@@ -43,9 +43,9 @@ def _binned(rows: DataFrame, codes: dict):
     for c, values in codes.items():
         cuts[c] = [i + 0.5 for i in range(len(values) - 1)]
     role = F.when(F.col("split") == "train", T.ROLE_TRAIN).otherwise(T.ROLE_TEST)
-    return rows.select(F.col("penguin_id").cast("long").alias("_key"), role.alias("_role"),
-                       F.col("_label").cast("double").alias("_y"), "species",
-                       T.bins_array(FEATURES, cuts).alias("_bins")).persist()
+    return T.with_bins(rows, FEATURES, cuts,
+                       [F.col("penguin_id").cast("long").alias("_key"), role.alias("_role"),
+                        F.col("_label").cast("double").alias("_y"), "species"]).persist()
 
 
 def train_random_forest_table(spark: SparkSession, data_dir: str, n_trees: int = 100) -> DataFrame:

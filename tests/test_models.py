@@ -155,3 +155,15 @@ def test_correlation_merges_many_partitions(spark):
     one = {(r.col_a, r.col_b): r.corr for r in correlation_matrix(df.coalesce(1), ["a", "b", "c"]).collect()}
     assert all(abs(many[k] - one[k]) < 1e-9 for k in one)
     assert abs(one[("a", "b")] - np.corrcoef(x, [r[1] for r in rows])[0, 1]) < 1e-9
+
+
+def test_bucketizer_bins_match_linear_bins(spark):
+    # Made-up values with NULL, NaN, ties on cuts and values beyond both ends.
+    df = spark.createDataFrame([(1, 0.5, 1.0), (2, 1.0, None), (3, float("nan"), 7.0),
+                                (4, -9.0, 2.5), (5, 99.0, 3.0)], "id long, a double, b double")
+    cuts = {"a": [0.0, 1.0, 2.0], "b": [], "c": []}
+    df = df.withColumn("c", F.lit(None).cast("double"))
+    fast = {r.id: list(r._bins) for r in T.with_bins(df, ["a", "b", "c"], cuts, ["id"]).collect()}
+    slow = {r.id: list(r.bins) for r in
+            df.select("id", T.bins_array(["a", "b", "c"], cuts).alias("bins")).collect()}
+    assert fast == slow
