@@ -87,7 +87,7 @@ def _probabilities(margin: np.ndarray, trials, offsets, t) -> np.ndarray:
 
 
 def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
-                checkpoint_every: int = 10, auc_roles: Sequence[int] = (1,)):
+                checkpoint_every: int = 1, auc_roles: Sequence[int] = (1,)):
     """Fit every trial on ``prepare_rows`` output; rows with role 0 train.
 
     Returns (models, history): one model dict per trial (trees truncated to the

@@ -464,14 +464,19 @@ def size_partitions(df: DataFrame, n_rows: int, key: str = "_key") -> DataFrame:
 
 def cut_lineage(df: DataFrame, previous: DataFrame | None, round_no: int, every: int,
                 materialise: bool = True) -> DataFrame:
-    """Cache ``df``; every ``every`` rounds write a reliable checkpoint instead.
+    """Cache ``df``; every ``every`` rounds also write a reliable checkpoint.
 
-    With ``materialise=False`` the caller's next action fills the cache; the
-    previous frame is released only after that.
+    The checkpoint truncates the plan, so planning each later pass does not
+    grow with the number of rounds, and a lost executor recomputes from the
+    checkpoint files rather than from the first round. With
+    ``materialise=False`` the caller's next action fills the cache.
     """
     if every and round_no % every == 0:
         checkpoint_dir(df.sparkSession)
-        out = df.checkpoint(eager=True)
+        staged = df.persist()
+        out = staged.checkpoint(eager=True).persist()
+        out.count()
+        staged.unpersist()
     else:
         out = df.persist()
         if materialise:
