@@ -7,9 +7,10 @@
 3. In each band's bucket every node is paired with the bucket's smallest id. Pairs whose
    signatures and set sizes allow the similarity are confirmed on the full sets.
 4. Links make components (:mod:`eventide.llm.components`). Only where a bucket still
-   spans several components are its nodes compared across them, again on signatures
-   first, and confirmed links are added. So no bucket is expanded into all its pairs,
-   and a link that the smallest ids did not show is still found.
+   spans several components are its nodes compared across them. Nodes of small buckets are
+   paired, on signatures first. A larger bucket is cut into blocks, and a task compares two
+   blocks on their full sets and passes on only links that join components. So pairs never
+   grow with the square of a bucket, and a link that the smallest ids did not show is found.
 
 Bands are as wide as keeps the chance of missing a pair at the threshold below one in a
 million. Spark shuffles texts once per confirmation and otherwise only keys and signatures.
@@ -35,6 +36,8 @@ from eventide.sources.tables import load
 MINIMA = 128
 LANES = 16  # signature lanes of four bits in one long
 MISS = 1e-6
+PAIRED_NODES = 32  # buckets up to this size are paired, larger ones are compared in blocks
+BLOCK_NODES = 300
 
 
 def band_rows(percent: int) -> int:
@@ -114,6 +117,42 @@ class Confirmer:
             yield batch.select([0, 1]).filter(pa.array(keep))
 
 
+class BlockComparer:
+    """Links between different components among the rows (id, component, block, text) of two blocks."""
+
+    def __init__(self, shingle_words: int, percent: int) -> None:
+        self.shingle_words, self.percent = shingle_words, percent
+
+    def __call__(self, rows: pa.Table) -> pa.Table:
+        words, first, _ = WordHasher().hashes(rows.column("text"))
+        sets = [shingle_set(words[a:b], self.shingle_words) for a, b in zip(first, first[1:], strict=False)]
+        sizes = np.array([len(x) for x in sets])
+        begins = np.cumsum(sizes) - sizes
+        distinct, places = np.unique(np.concatenate(sets), return_inverse=True)
+        component = rows.column("component").to_numpy().copy()
+        block = rows.column("block").to_numpy()
+        apart = block.min() != block.max()
+        links = []
+        for i in range(len(sets)):
+            if apart and block[i] != block.min():
+                continue
+            other = (component != component[i]) & ((block != block[i]) | ~apart)
+            if not other.any():
+                continue
+            own = np.zeros(len(distinct), dtype=np.int64)
+            own[places[begins[i]:begins[i] + sizes[i]]] = 1
+            common = np.add.reduceat(own[places], begins)
+            other &= 100 * common >= self.percent * (sizes + sizes[i] - common)
+            while other.any():
+                j = int(np.argmax(other))
+                links.append((i, j))
+                component[component == component[j]] = component[i]
+                other &= component != component[i]
+        ids = rows.column("id")
+        a, b = (pa.array([x[side] for x in links], pa.int64()) for side in (0, 1))
+        return pa.table({"a": ids.take(a), "b": ids.take(b)})
+
+
 def _agreement(one: str, other: str) -> Column:
     """Lanes in which two signatures (arrays of longs) agree."""
     def differing(i: int) -> Column:
@@ -176,10 +215,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = shared.select("band", "id").join(
         groups.withColumnRenamed("node", "id"), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("component"))
-    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("band"))
-    placed = stored(placed.join(split, "band").join(
-        nodes.select("id", "n_shingles", "signature"), "id"), "split-buckets")
+    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count(F.lit(1)).alias("n_nodes"))
+             .filter("low < high").select("band", "n_nodes"))
+    placed = stored(placed.join(split, "band"), "split-buckets")
+    blocks = F.ceil(F.col("n_nodes") / BLOCK_NODES)
+    large = (placed.filter(F.col("n_nodes") > PAIRED_NODES)
+             .withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+             .withColumn("beside", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .join(texts, "id")
+             .select("id", "component", "block", "text", "band", F.least("block", "beside").alias("low"),
+                     F.greatest("block", "beside").alias("high")))
+    compare = BlockComparer(shingle_words, percent)
+    joining = stored(large.groupBy("band", "low", "high").applyInArrow(
+        lambda rows: compare(rows), f"a {id_type}, b {id_type}"), "links-in-blocks")
+    placed = placed.filter(F.col("n_nodes") <= PAIRED_NODES).join(
+        nodes.select("id", "n_shingles", "signature"), "id")
     one = placed.select(
         "band", F.col("component").alias("a_component"), F.col("id").alias("a"),
         F.col("n_shingles").alias("a_n"), F.col("signature").alias("a_signature"))
@@ -190,7 +241,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                       & _alike(percent)).select("a", "b").distinct()
     more = confirmed(stored(across, "pairs-across"), "links-across")
     stars = groups.filter("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
-    groups = connected_components(stars.unionByName(more))
+    groups = connected_components(stars.unionByName(more).unionByName(joining))
 
     roots = firsts.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "set_key", F.coalesce("component", "first_id").alias("root"))
