@@ -50,7 +50,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
                    max_passes: int) -> DataFrame:
     """``source``, ``source_no``, ``source_size`` and ``target`` of each source.
 
-    One row per source is ranked in one window; documents are summed before.
+    Sources are taken in order of how soon their ceiling is reached. ``level`` is what a weight of 1
+    gets if all sources before this one are at their ceiling; the largest of these levels is the one at
+    which nothing is left over. One row per source is ranked in one window; documents are summed before.
     """
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -66,11 +68,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float,
     return (per_source.withColumn("source_no", F.row_number().over(by_name) - 1)
             .withColumn("weight", weight).withColumn("ceiling", ceiling)
             .withColumn("level", level)
-            .withColumn("level", F.min(F.when(F.col("ceiling") > F.col("level") * F.col("weight"),
-                                              F.col("level"))).over(every))
+            .withColumn("level", F.max("level").over(every))
             .select("source", "source_no", "source_size",
-                    F.coalesce(F.least("ceiling", F.col("level") * F.col("weight")), "ceiling")
-                    .alias("target")))
+                    F.least("ceiling", F.col("level") * F.col("weight")).alias("target")))
 
 
 def golden_point(slot: Column) -> Column:
