@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import workspace_path
+from eventide.sources.sinks import read_if_written
 
 
 def model_path(spark: SparkSession, name: str) -> str:
@@ -24,11 +25,8 @@ def _alias_path(spark: SparkSession) -> str:
 
 
 def aliases(spark: SparkSession) -> dict[str, str]:
-    try:
-        rows = spark.read.parquet(_alias_path(spark)).collect()
-    except Exception:
-        return {}
-    return {r["alias"]: r["name"] for r in rows}
+    stored = read_if_written(spark, _alias_path(spark))
+    return {} if stored is None else {r["alias"]: r["name"] for r in stored.collect()}
 
 
 def set_aliases(spark: SparkSession, name: str, names: Sequence[str]) -> None:

@@ -114,20 +114,26 @@ def count_columns(names: Sequence[str]) -> list[str]:
     return [f"cnt_{name}" for name in names]
 
 
+EVENT_SHARES = 16
+
+
 def early_behavior(events: DataFrame, users: DataFrame,
                    names: Sequence[str] = EARLY_EVENTS) -> DataFrame:
     """Per user, counts of each listed event with a timestamp up to and including the cutoff.
 
     The cutoff is ``ts_24hr_after_first_engagement`` of ``users``; events before
-    the first engagement count too. Only the listed names are shuffled; the join
-    is inner so adaptive execution can split a skewed user, and users without a
-    counted event get zeros from a final per-user outer join.
+    the first engagement count too. Only the listed names are shuffled. A user's
+    events are dealt to ``EVENT_SHARES`` tasks by their timestamp, each with a copy
+    of the user's cutoff, so a device that holds much of the export is spread; the
+    counts of the shares are added up. Users without a counted event get zeros.
     """
-    cutoffs = users.select("user_pseudo_id",
+    shares = F.explode(F.sequence(F.lit(0), F.lit(EVENT_SHARES - 1)))
+    cutoffs = users.select("user_pseudo_id", shares.alias("share"),
                            F.col("ts_24hr_after_first_engagement").alias("cutoff"))
     named = (events.where(F.col("event_name").isin(list(names)))
-             .select("user_pseudo_id", "event_name", "event_timestamp"))
-    taken = (named.join(cutoffs, "user_pseudo_id", "inner")
+             .select("user_pseudo_id", "event_name", "event_timestamp",
+                     F.pmod(F.hash("event_timestamp"), F.lit(EVENT_SHARES)).alias("share")))
+    taken = (named.join(cutoffs, ["user_pseudo_id", "share"], "inner")
              .where(F.col("event_timestamp") <= F.col("cutoff")))
     counts = taken.groupBy("user_pseudo_id").agg(*[
         F.count_if(F.col("event_name") == F.lit(name)).alias(col)

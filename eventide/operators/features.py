@@ -38,14 +38,15 @@ def fit_normalize(df: DataFrame, cols: Sequence[str], floor: float = 1e-7) -> St
 
     A constant column keeps divisor ``floor`` and so scales to 0.0.
     """
-    r = df.agg(*[e for c in cols for e in (F.avg(c).alias(f"{c}__m"),
-                                           F.var_pop(c).alias(f"{c}__v"))]).first()
-    stds = []
+    r = df.agg(*[e for c in cols for e in (
+        F.avg(c).alias(f"{c}__m"), F.var_pop(c).alias(f"{c}__v"),
+        F.min(c).alias(f"{c}__low"), F.max(c).alias(f"{c}__high"))]).first()
+    means, stds = [], []
     for c in cols:
-        var = _clean(r[f"{c}__v"])
+        var, constant = _clean(r[f"{c}__v"]), r[f"{c}__low"] == r[f"{c}__high"]
+        means.append(_clean(float(r[f"{c}__low"]) if constant and var is not None else r[f"{c}__m"]))
         stds.append(max(math.sqrt(var), floor) if var is not None else None)
-    return StandardScalerModel.of(cols=list(cols), means=[_clean(r[f"{c}__m"]) for c in cols],
-                                  stds=stds)
+    return StandardScalerModel.of(cols=list(cols), means=means, stds=stds)
 
 
 def fit_max_scale(df: DataFrame, cols: Sequence[str]) -> MaxScalerModel:

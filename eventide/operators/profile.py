@@ -9,9 +9,11 @@ the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,8 +105,6 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     per-task moments, so the work is one pass and the collected size is tasks
     times pairs.
     """
-    import numpy as np
-    import pyarrow as pa
     k = len(cols)
     pairs = [(i, j) for i in range(k) for j in range(i, k)]
 
@@ -244,13 +244,11 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                         "iqr double, lower_whisker double, upper_whisker double, outliers bigint")
 
 
-def kernel_density(df: DataFrame, col: str, points: int = 1000, reach: float = 10.0) -> DataFrame:
+def kernel_density(df: DataFrame, col: str, points: int = 1000) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on an evenly spaced grid.
 
-    Values are first counted per distinct value. Each distinct value then adds
-    its kernel to the grid points within ``reach`` bandwidths (beyond that a
-    standard normal density is below 1e-22 of its peak), and the grid sums
-    combine map-side, so only ``points`` partial sums per task are shuffled.
+    Values are first counted per distinct value. Each task then adds up the kernels
+    of all its values on the whole grid, and the tasks' ``points`` sums are added.
     """
     x = F.col(col).cast("double")
     r = df.where(x.isNotNull()).agg(F.count(x).alias("n"), F.stddev_samp(x).alias("s"),
@@ -261,23 +259,21 @@ def kernel_density(df: DataFrame, col: str, points: int = 1000, reach: float = 1
     if not n or s is None or s == 0 or math.isnan(s):
         return spark.createDataFrame([], schema)
     h = s * n ** (-0.2)
-    start, stop = lo - 0.5 * (hi - lo), hi + 0.5 * (hi - lo)
-    step = (stop - start) / (points - 1)
+    grid = np.linspace(lo - 0.5 * (hi - lo), hi + 0.5 * (hi - lo), points)
+
+    def kernels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(points)
+        for batch in batches:
+            values, counts = (batch.column(i).to_numpy() for i in (0, 1))
+            for at in range(0, len(values), 1000):
+                z = (grid[:, None] - values[at:at + 1000]) / h
+                total += np.exp(-0.5 * z * z) @ counts[at:at + 1000]
+        yield pa.RecordBatch.from_pydict({"point_index": pa.array(range(points), pa.int32()), "x": grid, "total": total})
+
     distinct = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).alias("k"))
-    first = F.greatest(F.ceil((F.col("v") - F.lit(reach * h) - F.lit(start)) / F.lit(step)), F.lit(0))
-    last = F.least(F.floor((F.col("v") + F.lit(reach * h) - F.lit(start)) / F.lit(step)),
-                   F.lit(points - 1))
-    spread = distinct.select("v", "k", F.explode(F.sequence(first.cast("int"), last.cast("int")))
-                             .alias("point_index"))
-    gx = F.lit(start) + F.col("point_index") * F.lit(step)
-    z = (gx - F.col("v")) / F.lit(h)
-    contrib = F.col("k") * F.exp(-0.5 * z * z)
-    sums = spread.groupBy("point_index").agg(F.sum(contrib).alias("total"))
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    grid = spark.range(points).select(F.col("id").cast("int").alias("point_index"))
-    return (grid.join(sums, "point_index", "left")
-            .select("point_index", (F.lit(start) + F.col("point_index") * F.lit(step)).alias("x"),
-                    (F.coalesce(F.col("total"), F.lit(0.0)) * F.lit(norm)).alias("density"))
+    return (distinct.mapInArrow(kernels, "point_index int, x double, total double")
+            .groupBy("point_index", "x").agg((F.sum("total") * F.lit(norm)).alias("density"))
             .orderBy("point_index"))
 
 

@@ -95,3 +95,33 @@ m AS (SELECT line_no,
 SELECT m.line_no, m.split, m.uri, m.label, base64(b.content) AS content_b64
 FROM m JOIN image_blobs b ON b.uri = m.uri
 """
+
+
+def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly quantiles of the logging delay per endpoint, and the share logged an hour late or more.
+
+    A request counts once, by its copy logged first, in the hour it was received.
+    """
+    requests = load(spark, data_dir, "scoring_requests").groupBy("request_id").agg(
+        F.min(F.struct("logged_at", "received_at", "endpoint")).alias("first")).select("first.*")
+    delay = (F.unix_micros("logged_at") - F.unix_micros("received_at")) / 1e6
+    return (requests.withColumn("delay", delay)
+            .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "endpoint")
+            .agg(F.count(F.lit(1)).alias("requests"), F.percentile("delay", F.lit(0.5)).alias("p50_seconds"),
+                 F.percentile("delay", F.lit(0.95)).alias("p95_seconds"),
+                 F.avg((F.col("delay") >= 3600).cast("double")).alias("late_share")))
+
+
+REQUEST_LATENCY_SQL = """
+WITH first_copy AS (
+  SELECT request_id, min(logged_at) AS logged_at, arg_min(received_at, logged_at) AS received_at,
+         arg_min(endpoint, logged_at) AS endpoint
+  FROM scoring_requests GROUP BY request_id
+), delays AS (
+  SELECT date_trunc('hour', received_at) AS hour_start, endpoint,
+         (epoch_us(logged_at) - epoch_us(received_at)) / 1e6 AS delay FROM first_copy
+)
+SELECT hour_start, endpoint, count(*) AS requests, quantile_cont(delay, 0.5) AS p50_seconds,
+       quantile_cont(delay, 0.95) AS p95_seconds, avg(CASE WHEN delay >= 3600 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM delays GROUP BY ALL
+"""

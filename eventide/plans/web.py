@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventide.operators import sessions as ops
 from eventide.sources.schemas import WEB_SESSIONS
@@ -131,3 +132,33 @@ SELECT fullvisitorid, visitid, visit_date, hitnumber, action_type, p.productsku
        p.productquantity AS productquantity, p.localproductrevenue AS localproductrevenue
 FROM p
 """
+
+
+def session_funnel_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct visitors who reach each ecommerce step (0 to 6) per month.
+
+    A visitor's furthest step of a month counts for all steps below it too. Sessions without
+    hits, and hits without a step, are passed over.
+    """
+    sessions = load(spark, data_dir, "web_sessions")
+    steps = F.transform("hits", lambda hit: F.when(
+        hit["ecommerceaction"]["action_type"].rlike("^[0-6]\\z"),
+        hit["ecommerceaction"]["action_type"]).cast("int"))
+    furthest = (sessions.select(F.substring("visit_date", 1, 6).alias("month"), "fullvisitorid",
+                                F.array_max(steps).alias("furthest"))
+                .where("furthest is not null").groupBy("month", "fullvisitorid").agg(F.max("furthest").alias("furthest")))
+    reached = furthest.groupBy("month").agg(*[F.count_if(F.col("furthest") >= i).alias(f"s{i}") for i in range(7)])
+    return reached.select("month", F.posexplode(F.array(*[f"s{i}" for i in range(7)])).alias("step", "visitors"))
+
+
+SESSION_FUNNEL_SQL = """
+WITH hit AS (
+  SELECT substr(visit_date, 1, 6) AS month, fullvisitorid, unnest(hits).ecommerceaction.action_type AS step
+  FROM web_sessions
+), furthest AS (
+  SELECT month, fullvisitorid, max(CAST(step AS INT)) AS furthest FROM hit
+  WHERE step IN ('0', '1', '2', '3', '4', '5', '6') GROUP BY ALL
+)
+SELECT month, CAST(s.step AS INT) AS step, count(*) FILTER (furthest >= s.step) AS visitors
+FROM furthest, range(7) AS s(step) GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import workspace_path
@@ -33,9 +34,24 @@ def read_stored(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(stored_table_path(spark, name))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+#: CSV settings under which nulls, empty strings, outer spaces, quotes and line breaks survive.
+EXACT_CSV = {"nullValue": "\\N", "escape": '"', "multiLine": "true",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True, **options: str) -> None:
     """Write a CSV folder (UTF-8, no byte-order mark), replacing earlier contents."""
-    df.write.mode("overwrite").option("header", str(header).lower()).csv(path)
+    df.write.mode("overwrite").options(header=str(header).lower(), **options).csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:

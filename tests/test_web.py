@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from eventide.plans import inputs
 from eventide.plans import web as plan
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -15,6 +16,8 @@ CASES = [
     (plan.session_features_table, plan.SESSION_FEATURES_SQL),
     (plan.session_date_splits_table, plan.SESSION_DATE_SPLITS_SQL),
     (plan.product_hits_table, plan.PRODUCT_HITS_SQL),
+    (plan.session_funnel_report, plan.SESSION_FUNNEL_SQL),
+    (inputs.request_latency_report, inputs.REQUEST_LATENCY_SQL),
 ]
 
 
