@@ -56,9 +56,11 @@ def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     keys = [F.col(id_col).alias("id"), *(F.col(c).alias(f"with_{c}") for c in others)]
     names = ["id", *(f"with_{c}" for c in others), "n_chars", "text_sha256", "exact"]
-    whole = docs.select(*keys, F.length(text).cast("long").alias("n_chars"), F.sha2(text, 256).alias("text_sha256"),
-                        _exact(text).alias("exact"), _word_pairs(text).alias("pairs"))
-    pairs = whole.select(*names, F.posexplode("pairs").alias("at", "pair"))
+    whole = docs.select(*keys, F.length(text).cast("long").alias("n_chars"),
+                        F.unhex(F.sha2(text, 256)).alias("text_sha256"),
+                        F.unhex(_exact(text)).alias("exact"), _word_pairs(text).alias("pairs"))
+    # The list is never empty; the outer form keeps Spark from building it once more to test that.
+    pairs = whole.select(*names, F.posexplode_outer("pairs").alias("at", "pair"))
     hashed = pairs.select(*names, "at", F.xxhash64("pair.word", "pair.next").alias("hash"))
     sums = [F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(COUNTERS))).alias(f"sum_{i}") for i in range(SHIFTS)]
     summed = hashed.groupBy(*names).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("at") == 0).alias("rows"), *sums)
@@ -69,7 +71,8 @@ def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     centred = F.transform(counters, lambda x: ((2 * x - n + 32768) % 65536 + 65536) % 65536 - 32768)
     digits = F.array_join(F.transform(packed, lambda x: F.lpad(F.hex(x), 16, "0")), "")
     return summed.select(F.col("id").alias(id_col), *(F.col(f"with_{c}").alias(c) for c in others), "n_chars",
-                         "text_sha256", F.concat("exact", digits).alias("fingerprint"),
+                         F.lower(F.hex("text_sha256")).alias("text_sha256"),
+                         F.concat(F.hex("exact"), digits).alias("fingerprint"),
                          centred.cast("array<int>").alias("lanes"))
 
 
