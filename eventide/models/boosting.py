@@ -102,14 +102,15 @@ def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
     n_slots = pos
     spark = rows.sparkSession
 
-    # Starting margins: the training mean for squared error, its log-odds for
-    # binary trials, zero for softmax.
+    # Starting margins: the mean of the trial's own training rows for squared error, its
+    # log-odds for binary trials, zero for softmax.
+    sums = {r["_role"]: (r["n"], r["total"]) for r in rows.groupBy("_role").agg(
+        F.count("_y").alias("n"), F.sum("_y").alias("total")).collect()}
     base = []
-    mean_y = None
     for p in trials:
-        if p.objective in ("squared", "binary") and mean_y is None:
-            mean_y = rows.where(F.col("_role") == T.ROLE_TRAIN).agg(F.avg("_y")).first()[0]
-            mean_y = 0.5 if mean_y is None else float(mean_y)
+        own = [v for role, v in sums.items() if v[0] and
+               (role != p.holdout_role if p.holdout_role is not None else role == T.ROLE_TRAIN)]
+        mean_y = sum(total for _, total in own) / sum(n for n, _ in own) if own else 0.5
         if p.objective == "squared":
             base.append([mean_y])
         elif p.objective == "binary":

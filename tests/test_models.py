@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventide.models import boosting as B
@@ -39,6 +40,18 @@ def test_binary_booster_recovers_planted_split(spark):
     assert losses == sorted(losses, reverse=True)
 
 
+def test_fits_start_from_their_own_training_rows(spark):
+    df = _planted(spark)
+    fold = (F.col("id") % 2).cast("int")
+    label = F.when(fold == 0, 1).otherwise((F.col("id") % 8 == 1).cast("int"))
+    rows = B.prepare_rows(df, "id", label, ["x1", "x2"], _cuts(df), fold)
+    trials = [B.BoostParams(objective="squared", rounds=1, max_depth=1, holdout_role=held) for held in (0, 1)]
+    models, _ = B.fit_boosted(rows, 2, trials, auc_roles=())
+    shares = [rows.where(F.col("_role") != held).agg(F.avg("_y")).first()[0] for held in (0, 1)]
+    assert shares[0] < 0.5 < shares[1]
+    assert [m["base"][0] for m in models] == pytest.approx(shares)
+
+
 def test_softmax_booster_and_trials_in_one_pass(spark):
     df = _planted(spark)
     rows = B.prepare_rows(df, "id", F.col("k"), ["x1", "x2"], _cuts(df), F.lit(T.ROLE_TRAIN))
