@@ -1,55 +1,83 @@
 """Boilerplate lines found as recurring templates, as log parsers find message types.
 
 A tree of fixed depth sorts all lines: first by word count, then by their leading words, with words that
-hold digits taken as fields. Within a leaf a word is constant if it stands at its place in lines of enough
-documents; other words are variable fields. The constants and fields make a line's template. A template
-that enough documents hold is boilerplate: one document keeps its line, the others lose it.
+hold digits taken as fields. Within a leaf a line matches a template if enough of the words after the leading
+ones are equal at their places; fields never count as equal. Templates are the most held lines among those that
+share a run of words. A template whose matching lines at least so many documents hold is boilerplate: one
+document keeps its line, the others lose it.
 
-Lines repeated word for word are counted once and carried as one row, and every count is combined before
-it is shuffled, so a line in a third of all documents is no heavier than others.
+Two lines that match differ in few places, so if both are cut into more runs than that, one run is equal. Only
+lines that share a run are compared, and only with the run's most held lines, so the comparisons grow with
+the lines and not with their square. Lines that differ in fields alone are counted once and carried as one row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.storage import stored
 from eventide.sources.tables import load
 
 FIELD = "<*>"
+WITH_DIGITS = "(?<![^ \\n])[^ \\n0-9]*+[0-9][^ \\n]*+"
+#: Lines of each shared run that the others are compared with.
+LEADERS = 8
 
 
-def recurring_lines(docs: DataFrame, id_col: str, text_col: str, least_docs: int, leading: int,
+def _lines(text: Column) -> Column:
+    """A text's lines with fields for the words that hold digits."""
+    return F.split(F.regexp_replace(text, WITH_DIGITS, FIELD), "\n")
+
+
+def _runs(least_constant: float) -> Column:
+    """Keys of the runs that ``words`` is cut into, one more than the places in which a match may differ."""
+    n = F.size("words").cast("long")
+    runs = n - F.ceil(n * least_constant - 1e-9) + 1
+
+    def key(i: Column) -> Column:
+        start, end = F.floor(i * n / runs), F.floor((i + 1) * n / runs)
+        run = F.slice("words", (start + 1).cast("int"), (end - start).cast("int"))
+        return F.when(~F.array_contains(run, FIELD), F.xxhash64("leaf", i, run))
+    return F.array_compact(F.transform(F.sequence(F.lit(0).cast("long"), runs - 1), key))
+
+
+def recurring_lines(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str, least_docs: int, leading: int,
                     least_words: int, least_constant: float) -> DataFrame:
-    """``line_key``, ``template``, ``n_docs`` and ``first_id`` of each line of a recurring template."""
+    """``line_key``, ``template`` (the key of its line), ``n_docs`` and ``first_id`` of each line of a recurring
+    template. ``keys`` holds the ``line_key`` of all lines of each ``doc``."""
     lines = docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(
-        F.split(F.col(text_col).cast("string"), "\n"))).alias("line"))
-    lead = F.regexp_replace(F.substring_index("line", " ", leading), r"[^ ]*[0-9][^ ]*", FIELD)
+        _lines(F.col(text_col).cast("string")))).alias("line"))
     placed = lines.withColumn("n_words", F.size(F.split("line", " "))).filter(
-        F.col("n_words") >= least_words).withColumn("leaf", F.xxhash64("n_words", lead))
+        F.col("n_words") >= max(least_words, leading + 1)).withColumn(
+        "leaf", F.xxhash64("n_words", F.substring_index("line", " ", leading)))
     leaves = (placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_docs)
               .select("leaf"))
     distinct = stored(placed.join(leaves, "leaf").groupBy("leaf", "line").agg(
         F.count(F.lit(1)).alias("n_docs"), F.min("id").alias("first_id"))
-        .withColumn("line_key", F.xxhash64("line")), "distinct-lines")
-    words = distinct.select("leaf", "line_key", "n_docs", F.posexplode(F.split("line", " ")).alias("at", "word"))
-    words = words.withColumn("word", F.when(F.col("word").rlike("[0-9]"), FIELD).otherwise(F.col("word")))
-    constant = (words.groupBy("leaf", "at", "word").agg(F.sum("n_docs").alias("n"))
-                .filter(F.col("n") >= least_docs).select("leaf", "at", "word", F.lit(True).alias("constant")))
-    shaped = (words.join(constant, ["leaf", "at", "word"], "left")
-              .groupBy("leaf", "line_key").agg(
-                  F.array_sort(F.collect_list(F.struct("at", F.when(F.col("constant"), F.col("word"))
-                                                       .otherwise(FIELD).alias("word")))).alias("words"),
-                  F.avg(F.when(F.col("constant") & (F.col("word") != FIELD), 1.0).otherwise(0.0)).alias("share"))
-              .filter(F.col("share") >= least_constant)
-              .select("leaf", "line_key", F.array_join("words.word", " ").alias("template")))
-    counted = stored(distinct.select("leaf", "line_key", "n_docs", "first_id").join(shaped, ["leaf", "line_key"]),
-                     "line-templates")
-    recurring = (counted.groupBy("leaf", "template").agg(
-        F.sum("n_docs").alias("n_docs"), F.min("first_id").alias("first_id")).filter(F.col("n_docs") >= least_docs))
-    return counted.select("leaf", "template", "line_key").join(recurring, ["leaf", "template"]).select(
-        "line_key", "template", "n_docs", "first_id")
+        .select("leaf", F.xxhash64("line").alias("line_key"), "n_docs", "first_id",
+                F.expr(f"slice(split(line, ' '), {leading + 1}, length(line) + 1)").alias("words")), "distinct-lines")
+    runs = distinct.select("line_key", "n_docs", F.explode(_runs(least_constant)).alias("run"))
+    most_held = Window.partitionBy("run").orderBy(F.desc("n_docs"), "line_key")
+    leaders = runs.withColumn("rank", F.row_number().over(most_held)).filter(F.col("rank") <= LEADERS).select(
+        "run", F.col("line_key").alias("template"))
+    pairs = runs.select("run", "line_key").join(leaders, "run").select("line_key", "template").distinct()
+    equal = F.size(F.filter(F.zip_with("words", "template_words", lambda a, b: (a == b) & (a != FIELD)), lambda x: x))
+    matches = stored(
+        pairs.join(distinct.select("line_key", "n_docs", "first_id", "words"), "line_key")
+        .join(distinct.select(F.col("line_key").alias("template"), F.col("words").alias("template_words")), "template")
+        .filter(equal >= F.ceil(F.size("words") * least_constant - 1e-9))
+        .select("line_key", "template", "n_docs", "first_id"), "line-matches")
+    enough = matches.groupBy("template").agg(F.sum("n_docs").alias("n")).filter(F.col("n") >= least_docs)
+    likely = matches.join(enough.select("template"), "template").select("line_key", "template", "first_id")
+    held = (keys.select("doc", "line_key").join(likely.select("line_key", "template"), "line_key")
+            .select("template", "doc").distinct()
+            .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs")).filter(F.col("n_docs") >= least_docs))
+    best = likely.join(held, "template").groupBy("line_key").agg(
+        F.max(F.struct("n_docs", "template")).alias("best"), F.min("first_id").alias("first_id"))
+    best = stored(best.select("line_key", "best.*", "first_id"), "boilerplate")
+    firsts = best.groupBy("template").agg(F.min("first_id").alias("first_id"))
+    return best.drop("first_id").join(firsts, "template").select("line_key", "template", "n_docs", "first_id")
 
 
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_docs: int = 5,
@@ -57,27 +85,30 @@ def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Each text without the lines of templates that at least ``least_docs`` documents hold.
 
     The document with a template's smallest id keeps its lines. Lines of fewer than ``least_words`` words
-    always stay, and so does every line of which less than ``least_constant`` is constant.
+    always stay. A line belongs to a template if at least ``least_constant`` of its words after the ``leading``
+    ones are the template's; of several templates it takes the one that most documents hold.
 
     Returns the id, ``text``, ``n_lines``, ``n_dropped`` and ``dropped_chars``. A null text stays null and
     has no lines. Rows that repeat an id are cleaned alike; rows without an id stay as they are. An empty
     table gives an empty result.
     """
-    boilerplate = stored(recurring_lines(docs, id_col, text_col, least_docs, leading, least_words, least_constant)
-                         .select("line_key", "first_id").distinct(), "boilerplate")
     text = F.col(text_col).cast("string")
-    keys = docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(F.transform(
-        F.split(text, "\n"), lambda line: F.xxhash64(line)))).alias("line_key"))
+    doc = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_col))
+    keys = stored(docs.select(F.col(id_col).alias("id"), doc.alias("doc"), F.explode(F.array_distinct(F.transform(
+        _lines(text), lambda line: F.xxhash64(line)))).alias("line_key")), "line-keys")
+    boilerplate = recurring_lines(docs, keys, id_col, text_col, least_docs, leading, least_words,
+                                  least_constant).select("line_key", "first_id")
     dropped = (keys.join(boilerplate, "line_key").filter("id != first_id").groupBy("id")
                .agg(F.collect_set("line_key").alias("keys")))
+    kept_lines = F.filter(F.split("before", "\n"), lambda line: ~F.array_contains(
+        "keys", F.xxhash64(F.regexp_replace(line, WITH_DIGITS, FIELD))))
     cleaned = docs.select(F.col(id_col).alias("id"), text.alias("before")).join(dropped, "id", "left").withColumn(
-        "after", F.when(F.col("keys").isNull(), F.col("before")).otherwise(F.array_join(F.filter(
-            F.split("before", "\n"), lambda line: ~F.array_contains("keys", F.xxhash64(line))), "\n")))
+        "kept", F.when(F.col("keys").isNotNull(), kept_lines)).withColumn(
+        "after", F.when(F.col("keys").isNull(), F.col("before")).otherwise(F.array_join("kept", "\n")))
     n_lines = F.coalesce(F.size(F.split("before", "\n")), F.lit(0))
-    kept = F.size(F.filter(F.split("before", "\n"), lambda line: ~F.array_contains("keys", F.xxhash64(line))))
     return cleaned.select(
         F.col("id").alias(id_col), F.col("after").alias("text"), n_lines.alias("n_lines"),
-        F.when(F.col("keys").isNull(), 0).otherwise(n_lines - kept).alias("n_dropped"),
+        F.when(F.col("keys").isNull(), 0).otherwise(n_lines - F.size("kept")).alias("n_dropped"),
         F.coalesce(F.length("before") - F.length("after"), F.lit(0)).alias("dropped_chars"))
 
 

@@ -134,6 +134,14 @@ def test_boilerplate_lines_go(spark, odd):
     assert drop_boilerplate(odd).count() == len(ODD)
 
 
+def test_boilerplate_lines_with_changed_words_go(spark):
+    passage = [f"w{chr(97 + i)}" for i in range(20)]
+    # Made-up documents: each changes another word of one passage, so no two hold the same line.
+    docs = spark.createDataFrame([(i, " ".join([*passage[:i + 4], "changed", *passage[i + 5:]])) for i in range(9)],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.n_dropped for r in drop_boilerplate(docs).collect()} == {0: 0} | dict.fromkeys(range(1, 9), 1)
+
+
 def test_archives_are_read_back(spark, scratch_dir):
     page = "<p>" + "x" * 200
     pages = spark.createDataFrame([(1, "http://a.example.com/x", page), (2, "http://b.example.com/", page),
