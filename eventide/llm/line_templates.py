@@ -42,18 +42,25 @@ def _runs(least_constant: float) -> Column:
     return F.array_compact(F.transform(F.sequence(F.lit(0).cast("long"), runs - 1), key))
 
 
-def recurring_lines(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str, least_docs: int, leading: int,
-                    least_words: int, least_constant: float) -> DataFrame:
+def placed_lines(docs: DataFrame, id_col: str, text_col: str, leading: int, least_words: int) -> DataFrame:
+    """``id``, ``doc`` (a key of the document, also without an id), ``leaf``, ``line_key`` and ``line`` of each
+    distinct line of a text that is long enough for a template."""
+    text = F.col(text_col).cast("string")
+    doc = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_col))
+    lines = docs.select(F.col(id_col).alias("id"), doc.alias("doc"),
+                        F.explode(F.array_distinct(_lines(text))).alias("line"))
+    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
+    return lines.withColumn("n_words", n_words).filter(F.col("n_words") >= max(least_words, leading + 1)).select(
+        "id", "doc", F.xxhash64("n_words", F.substring_index("line", " ", leading)).alias("leaf"),
+        F.xxhash64("line").alias("line_key"), "line")
+
+
+def recurring_lines(placed: DataFrame, least_docs: int, leading: int, least_constant: float) -> DataFrame:
     """``line_key``, ``template`` (the key of its line), ``n_docs`` and ``first_id`` of each line of a recurring
-    template. ``keys`` holds the ``line_key`` of all lines of each ``doc``."""
-    lines = docs.select(F.col(id_col).alias("id"), F.explode(F.array_distinct(
-        _lines(F.col(text_col).cast("string")))).alias("line"))
-    placed = lines.withColumn("n_words", F.size(F.split("line", " "))).filter(
-        F.col("n_words") >= max(least_words, leading + 1)).withColumn(
-        "leaf", F.xxhash64("n_words", F.substring_index("line", " ", leading)))
+    template among :func:`placed_lines`."""
     leaves = (placed.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_docs)
               .select("leaf"))
-    distinct = stored(placed.join(leaves, "leaf").groupBy("leaf", "line").agg(
+    distinct = stored(placed.select("leaf", "line", "id").join(leaves, "leaf").groupBy("leaf", "line").agg(
         F.count(F.lit(1)).alias("n_docs"), F.min("id").alias("first_id"))
         .select("leaf", F.xxhash64("line").alias("line_key"), "n_docs", "first_id",
                 F.expr(f"slice(split(line, ' '), {leading + 1}, length(line) + 1)").alias("words")), "distinct-lines")
@@ -70,7 +77,7 @@ def recurring_lines(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str
         .select("line_key", "template", "n_docs", "first_id"), "line-matches")
     enough = matches.groupBy("template").agg(F.sum("n_docs").alias("n")).filter(F.col("n") >= least_docs)
     likely = matches.join(enough.select("template"), "template").select("line_key", "template", "first_id")
-    held = (keys.select("doc", "line_key").join(likely.select("line_key", "template"), "line_key")
+    held = (placed.select("doc", "line_key").join(likely.select("line_key", "template"), "line_key")
             .select("template", "doc").distinct()
             .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs")).filter(F.col("n_docs") >= least_docs))
     best = likely.join(held, "template").groupBy("line_key").agg(
@@ -93,12 +100,9 @@ def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     table gives an empty result.
     """
     text = F.col(text_col).cast("string")
-    doc = F.when(F.col(id_col).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(id_col))
-    keys = stored(docs.select(F.col(id_col).alias("id"), doc.alias("doc"), F.explode(F.array_distinct(F.transform(
-        _lines(text), lambda line: F.xxhash64(line)))).alias("line_key")), "line-keys")
-    boilerplate = recurring_lines(docs, keys, id_col, text_col, least_docs, leading, least_words,
-                                  least_constant).select("line_key", "first_id")
-    dropped = (keys.join(boilerplate, "line_key").filter("id != first_id").groupBy("id")
+    placed = stored(placed_lines(docs, id_col, text_col, leading, least_words), "lines")
+    boilerplate = recurring_lines(placed, least_docs, leading, least_constant).select("line_key", "first_id")
+    dropped = (placed.select("id", "line_key").join(boilerplate, "line_key").filter("id != first_id").groupBy("id")
                .agg(F.collect_set("line_key").alias("keys")))
     kept_lines = F.filter(F.split("before", "\n"), lambda line: ~F.array_contains(
         "keys", F.xxhash64(F.regexp_replace(line, WITH_DIGITS, FIELD))))

@@ -142,6 +142,14 @@ def test_boilerplate_lines_with_changed_words_go(spark):
     assert {r.doc_id: r.n_dropped for r in drop_boilerplate(docs).collect()} == {0: 0} | dict.fromkeys(range(1, 9), 1)
 
 
+def test_lines_that_share_only_their_opening_stay(spark):
+    ends = ["red", "green", "blue", "old", "new", "far"]
+    docs = spark.createDataFrame(
+        [(i, f"it was a {end}\nit was a {end} {end}s") for i, end in enumerate(ends)]
+        + [(10, "\n".join(f"page {i} of this site" for i in range(9)))], "doc_id long, text string")
+    assert drop_boilerplate(docs).where("n_dropped > 0").count() == 0
+
+
 def test_archives_are_read_back(spark, scratch_dir):
     page = "<p>" + "x" * 200
     pages = spark.createDataFrame([(1, "http://a.example.com/x", page), (2, "http://b.example.com/", page),
