@@ -1,9 +1,11 @@
 """License statements in documents, by an exact set-similarity join with templates.
 
-A text block (a line) holds a template if at least ``least_share`` of the template's distinct words
-occur in it. All such pairs are found without comparing every block with every template:
+A text block holds a template if at least ``least_share`` of the template's distinct words occur in it.
+Blocks are overlapping windows of words and span line breaks, as notices are mostly wrapped. A window is three
+times as long as the longest template and begins every such length, so a passage of up to twice that length lies
+whole in one. All pairs are found without comparing every block with every template:
 
-1. Words are ordered by how many blocks hold them, over all documents, rarest first.
+1. Words are ordered by how many blocks hold them, rarest first.
 2. Two sets that share enough words also share one among their rarest (prefix filter), so blocks and
    templates are joined on those words only.
 3. Blocks with too few template words are left out (length filter), and so are pairs whose first
@@ -58,19 +60,33 @@ def _holds_all(share: float, words: int) -> int:
     return math.ceil(share * words - 1e-9)
 
 
+def _windows(words: DataFrame, vocabulary: Column, step: int) -> DataFrame:
+    """``id``, ``block`` and the distinct ``words`` of the vocabulary in each window of three steps."""
+    count = F.ceil(F.size("all") / step).cast("int")
+    own = F.transform(F.sequence(F.lit(0), F.greatest(count - 1, F.lit(0))), lambda i: F.array_intersect(
+        F.slice("all", i * step + 1, F.lit(step)), vocabulary))
+    steps = words.select("id", own.alias("own"))
+    after = [F.slice("own", F.lit(k), F.size("own")) for k in (2, 3)]
+    zipped = F.arrays_zip(F.col("own").alias("a"), after[0].alias("b"), after[1].alias("c"))
+    none = F.array().cast("array<string>")
+    return steps.select("id", F.posexplode(zipped).alias("block", "part")).select("id", "block", F.array_distinct(
+        F.concat("part.a", F.coalesce("part.b", none), F.coalesce("part.c", none))).alias("words"))
+
+
 def template_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     templates: Mapping[str, str] = TEMPLATES, least_share: float = 0.8) -> DataFrame:
-    """Every (``id``, ``block`` number, ``label``, ``share``) where a line of the text holds a template.
+    """Every (``id``, ``block`` number, ``label``, ``share``) where a window of the text holds a template.
 
-    ``share`` is the part of the template's distinct words in the line. The templates are a parameter,
+    ``share`` is the part of the template's distinct words in the window. A passage can lie in several. The templates are a parameter,
     so the tables made from them are as small as they are. Null texts have no blocks.
     """
     sets = {text: frozenset(text.split()) for text in templates}
     vocabulary = F.array(*[F.lit(w) for w in sorted(frozenset().union(*sets.values()))])
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n"))
-                        .alias("block", "line"))
-    words = stored(lines.select("id", "block", F.array_intersect(lowered_words(F.col("line")), vocabulary)
-                                .alias("words")).filter(F.size("words") > 0), "template-words")
+    least = min(_holds_all(least_share, len(own)) for own in sets.values())
+    texts = docs.filter(F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), lowered_words(F.col(text_col).cast("string")).alias("all"))
+    words = stored(_windows(texts, vocabulary, max(len(text.split()) for text in templates))
+                   .filter(F.size("words") >= least), "template-words")
     counts = {r["word"]: r["n"] for r in words.select(F.explode("words").alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = {w: i for i, w in enumerate(sorted(frozenset().union(*sets.values()), key=lambda w: (counts.get(w, 0), w)))}
@@ -82,9 +98,8 @@ def template_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     prefixes = spark.createDataFrame(index, "word long, template_at int, template_size int, need int, "
                                             "template array<string>, label string")
-    least = min(_holds_all(least_share, len(own)) for own in sets.values())
     ranks = F.create_map(*[F.lit(x) for pair in order.items() for x in pair])
-    ranked = words.filter(F.size("words") >= least).withColumn("ranks", F.array_sort(F.transform(
+    ranked = words.withColumn("ranks", F.array_sort(F.transform(
         "words", lambda w: F.element_at(ranks, w).cast("long"))))
     entries = ranked.select("id", "block", "words", F.size("words").alias("size"), F.posexplode(
         F.slice("ranks", F.lit(1), F.size("ranks") - least + 1)).alias("block_at", "word"))
@@ -113,7 +128,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     Returns the id, ``n_words``, ``n_base`` (places of all :data:`PHRASES`), ``first_word`` and
     ``last_word`` (smallest and largest place, else null), ``base_labels`` and ``labels`` (those of
     templates too; sorted, joined by commas) and ``score``: 1 with a phrase, else the largest share of a
-    template held by one line, else 0. A null or blank text has no words and no labels. Rows that repeat
+    template held by one window, else 0. A null or blank text has no words and no labels. Rows that repeat
     an id share the templates found in them. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))

@@ -116,6 +116,16 @@ def test_fingerprints_ignore_paragraph_order(spark, odd):
     assert document_fingerprints(odd).count() == len(ODD) - 1
 
 
+def test_wrapped_license_notices(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions\nare met:")
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "of this software and associated documentation files (the \"Software\"), to deal")
+    docs = spark.createDataFrame([(1, bsd), (2, mit), (3, "word " * 50 + bsd.replace("\n", "\n# ") + " word" * 90)],
+                                 "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {1: "bsd", 2: "mit", 3: "bsd"}
+
+
 def test_licenses(spark, odd):
     docs = spark.createDataFrame([
         (1, "x MIT  License, mit-license"), (2, "You may not use this file, except in compliance with the License!"),
