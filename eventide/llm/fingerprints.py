@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HALF = 1 << 32
-#: One bit in each of three 16-bit counters of a long; the top 16 bits take what runs over.
-COUNTERS = 0x0000000100010001
-SHIFTS = 16
+#: One bit in each of two 32-bit counters of a long, wide enough for the word pairs of any text.
+COUNTERS = 0x0000000100000001
+SHIFTS = 24
 
 
 def _exact(text: Column) -> Column:
@@ -67,8 +67,8 @@ def document_fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str
     packed = F.array(*[F.expr(f"sum_{i} div rows") for i in range(SHIFTS)])
     n = F.expr("n div rows")
     counters = F.flatten(F.transform(packed, lambda x: F.array(*[
-        F.shiftrightunsigned(x, 16 * j).bitwiseAND(F.lit(0xFFFF)) for j in range(3)])))
-    centred = F.transform(counters, lambda x: ((2 * x - n + 32768) % 65536 + 65536) % 65536 - 32768)
+        F.shiftrightunsigned(x, 32 * j).bitwiseAND(F.lit(HALF - 1)) for j in range(2)])))
+    centred = F.transform(counters, lambda x: 2 * x - n)
     digits = F.array_join(F.transform(packed, lambda x: F.lpad(F.hex(x), 16, "0")), "")
     return summed.select(F.col("id").alias(id_col), *(F.col(f"with_{c}").alias(c) for c in others), "n_chars",
                          F.lower(F.hex("text_sha256")).alias("text_sha256"),

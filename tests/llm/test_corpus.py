@@ -116,6 +116,13 @@ def test_fingerprints_ignore_paragraph_order(spark, odd):
     assert document_fingerprints(odd).count() == len(ODD) - 1
 
 
+def test_fingerprints_of_very_long_repetitive_texts_are_alike(spark):
+    passage = " ".join(f"w{i}" for i in range(100)) + " "
+    docs = spark.createDataFrame([(1, passage * 3000), (2, passage * 2250)], "doc_id long, text string")
+    pair = document_fingerprints(docs).agg(F.collect_list("lanes").alias("l"))
+    assert pair.select(likeness(F.col("l")[0], F.col("l")[1]).alias("x")).first().x > 0.999
+
+
 def test_wrapped_license_notices(spark):
     bsd = ("Redistribution and use in source and binary forms, with or without\n"
            "modification, are permitted provided that the following conditions\nare met:")
