@@ -32,8 +32,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text: the one with the largest id."""
-    return _without(docs, equal_documents(docs).filter("not kept"))
+    """One document of each text: the one with the largest id, once if rows repeat it."""
+    dropped = equal_documents(docs).filter("not kept").select("doc_id", "text_sha256").distinct()
+    text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256)
+    left = docs.withColumn("text_sha256", text_sha256).join(dropped, ["doc_id", "text_sha256"], "left_anti")
+    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return (left.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "text_sha256", "_unnamed"])
+            .select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,16 +49,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in the order of a mix to target weights, once for each pass that takes them.
 
-    Where a source's target ends inside a document, that document's first words are taken.
+    Where a source's target ends inside a document, that document's first words are taken. Rows are named by a
+    hash of all their columns, so those without an id take part. Each of several equal rows has its own pieces,
+    which are all joined to one of these rows.
     """
-    pieces, _ = mix_sources(docs)
+    others = F.xxhash64(*[c for c in docs.columns if c != "text"]).cast("string")
+    keyed = docs.withColumn("_row", F.sha2(F.concat_ws(":", others, "text"), 256))
+    pieces, _ = mix_sources(keyed, id_col="_row")
     taken = pieces.filter("taken > 0").select(
         F.col("id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
         F.col("slot").alias("_slot"))
     text = F.when(F.col("_taken") < F.col("_size"), first_words(F.col("text"), F.col("_taken"))).otherwise(
         F.col("text"))
-    mixed = docs.join(taken, F.col("doc_id") == F.col("_id")).withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast("long"))
+    mixed = (keyed.dropDuplicates(["_row"]).join(taken, F.col("_row") == F.col("_id"))
+             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")))
     return mixed.sort("_slot", "doc_id").select(*docs.columns)
 
 

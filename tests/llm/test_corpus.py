@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_equal, mix_documents
 from eventide.llm import warc
 from eventide.llm.chat import conversation_digests, format_conversations, read_turns
 from eventide.llm.exact_dedup import equal_documents
@@ -72,6 +73,21 @@ def test_equal_documents_of_odd_rows(odd):
                     (5, 5, 1, True)}
 
 
+def test_pipeline_keeps_one_of_repeated_rows_and_all_without_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "b"), (None, "c"), (None, "c")],
+                                 "doc_id long, text string")
+    rows = [tuple(r) for r in drop_equal(spark, docs, "").collect()]
+    assert sorted(rows, key=str) == [(1, "a"), (2, "b"), (None, "c"), (None, "c")]
+
+
+def test_pipeline_mixes_repeated_rows_and_rows_without_id(spark):
+    rows = [(1, "one two"), *[(2, "three four")] * 3, *[(None, "five six")] * 2]
+    docs = spark.createDataFrame([(*r, "s", 0) for r in rows], "doc_id long, text string, source string, n_chars long")
+    mixed = [(r.doc_id, r.text) for r in mix_documents(spark, docs, "").collect()]
+    assert all(rows.count(r) <= mixed.count(r) <= 2 * rows.count(r) for r in rows)
+    assert sum(len(text.split()) for _, text in mixed) == 18
+
+
 def test_mix_meets_targets(spark, odd):
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int"))
                                    .alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
