@@ -13,6 +13,9 @@ conversations, with the job that applies it to a folder of tables:
 * ``warc``          - web archives with a two-level capture index
 * ``pieces``        - SentencePiece encoding and decoding
 * ``line_templates``- boilerplate lines found as recurring templates
+* ``spelling``      - spelling variants by neighbourhoods over a reduced alphabet
+* ``periodic_runs`` - passages that repeat over and over, found in a grammar of the text
+* ``packing``       - documents packed into training sequences
 
 Nothing else in the library imports this subpackage.
 """
