@@ -30,43 +30,45 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.llm.mixing import ROWS_PER_BUCKET, running_total
+from eventide.llm.mixing import running_total
 from eventide.llm.storage import stored
 from eventide.sources.tables import load
 
 #: White space and the word after it. The vocabulary's own split always has a border after a word, so these
 #: units can be encoded one by one. U+001C to U+001F are no white space there.
 UNIT = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-HELD_UNITS = 500_000
+#: Marks after a word that always stand apart from its letters.
+CLOSING = frozenset(".,;:!?)")
+HELD_UNITS = 1_000_000
+ROWS_PER_BUCKET = 10_000
 GROUPS = 192
 
 
-class ByteBpeEncoder:
-    """Token ids of texts as packed little-endian 32-bit numbers; known words are looked up."""
+class ByteBpeEncoder(dict):
+    """Token ids of texts as packed little-endian 32-bit numbers; holds those of the words seen so far."""
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
         self.marks = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        if any(mark in text for mark in self.marks):
-            return self._packed(self.library.encode(text, add_special_tokens=False).ids)
-        units, known = UNIT.findall(text), self._known
-        new = list(set(units).difference(known))
-        if new:
-            found = self.library.encode_batch_fast(new, add_special_tokens=False)
-            known.update(zip(new, (self._packed(e.ids) for e in found), strict=True))
-        packed = b"".join(map(known.__getitem__, units))
-        for unit in new[max(0, HELD_UNITS + len(new) - len(known)):]:
-            del known[unit]
+    def __missing__(self, unit: str) -> bytes:
+        if len(unit) > 1 and unit[-2].isalpha() and unit[-1] in CLOSING:
+            packed = self[unit[:-1]] + self[unit[-1]]
+        else:
+            packed = self._packed(unit)
+        if len(self) < HELD_UNITS:
+            self[unit] = packed
         return packed
 
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return np.array(ids, dtype="<u4").tobytes()
+    def _packed(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        if any(mark in text for mark in self.marks):
+            return self._packed(text)
+        return b"".join(map(self.__getitem__, UNIT.findall(text)))
 
 
 @lru_cache(maxsize=1)
