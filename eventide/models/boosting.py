@@ -45,6 +45,7 @@ class BoostParams:
     colsample_bytree: float = 1.0
     num_leaves: int | None = None
     early_stopping: int | None = None
+    keep_best: bool = False            # drop the rounds after the best one, also without early stopping
     metric: str = "logloss"            # logloss | auc | mlogloss | rmse
     seed: int = 0
     holdout_role: int | None = None    # if set: train on every other role, validate on this one
@@ -217,7 +218,7 @@ def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
             history.append((t, rnd, role, metric, value))
         for t in sorted(active):
             p = trials[t]
-            if not p.early_stopping:
+            if not p.early_stopping and not p.keep_best:
                 best[t] = (None, rnd)
                 continue
             role = p.holdout_role if p.holdout_role is not None else T.ROLE_VALID
@@ -229,7 +230,7 @@ def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
                                              else value < best[t][0])
             if better:
                 best[t] = (value, rnd)
-            elif rnd - best[t][1] >= p.early_stopping:
+            elif p.early_stopping and rnd - best[t][1] >= p.early_stopping:
                 active.discard(t)
     data.unpersist()
 
