@@ -3,12 +3,13 @@
 A tree of fixed depth sorts all lines: first by word count, then by their leading words, with words that
 hold digits taken as fields. Within a leaf a line matches a template if enough of the words after the leading
 ones are equal at their places; fields never count as equal. Templates are the most held lines among those that
-share a run of words. A template whose matching lines at least so many documents hold is boilerplate: one
-document keeps its line, the others lose it.
+share a run of words, and after them every line that matches none of these. A template whose matching lines at
+least so many documents hold is boilerplate: one document keeps its line, the others lose it.
 
 Two lines that match differ in few places, so if both are cut into more runs than that, one run is equal. Only
-lines that share a run are compared, and only with the run's most held lines, so the comparisons grow with
-the lines and not with their square. Lines that differ in fields alone are counted once and carried as one row.
+lines that share a run are compared. Large families of lines are settled by the run's most held lines, so that
+few lines are left to be compared with all others of their runs. Lines that differ in fields alone are counted
+once and carried as one row.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from eventide.sources.tables import load
 
 FIELD = "<*>"
 WITH_DIGITS = "(?<![^ \\n])[^ \\n0-9]*+[0-9][^ \\n]*+"
-#: Lines of each shared run that the others are compared with.
+#: Lines of each shared run that the others are compared with first.
 LEADERS = 8
 
 
@@ -55,6 +56,24 @@ def placed_lines(docs: DataFrame, id_col: str, text_col: str, leading: int, leas
         F.xxhash64("line").alias("line_key"), "line")
 
 
+def _matches(pairs: DataFrame, distinct: DataFrame, least_constant: float, name: str) -> DataFrame:
+    """Those of ``pairs`` (``line_key``, ``template``) that agree in enough places, with the line's counts."""
+    equal = F.size(F.filter(F.zip_with("words", "template_words", lambda a, b: (a == b) & (a != FIELD)), lambda x: x))
+    return stored(
+        pairs.distinct().join(distinct.select("line_key", "n_docs", "first_id", "words"), "line_key")
+        .join(distinct.select(F.col("line_key").alias("template"), F.col("words").alias("template_words")), "template")
+        .filter(equal >= F.ceil(F.size("words") * least_constant - 1e-9))
+        .select("line_key", "template", "n_docs", "first_id"), name)
+
+
+def _held(matches: DataFrame, placed: DataFrame, least_docs: int) -> DataFrame:
+    """``template`` and ``n_docs`` of the templates whose lines enough documents hold."""
+    enough = matches.groupBy("template").agg(F.sum("n_docs").alias("n")).filter(F.col("n") >= least_docs)
+    likely = matches.join(enough.select("template"), "template").select("line_key", "template")
+    return (placed.select("doc", "line_key").join(likely, "line_key").select("template", "doc").distinct()
+            .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs")).filter(F.col("n_docs") >= least_docs))
+
+
 def recurring_lines(placed: DataFrame, least_docs: int, leading: int, least_constant: float) -> DataFrame:
     """``line_key``, ``template`` (the key of its line), ``n_docs`` and ``first_id`` of each line of a recurring
     template among :func:`placed_lines`."""
@@ -64,27 +83,31 @@ def recurring_lines(placed: DataFrame, least_docs: int, leading: int, least_cons
         F.count(F.lit(1)).alias("n_docs"), F.min("id").alias("first_id"))
         .select("leaf", F.xxhash64("line").alias("line_key"), "n_docs", "first_id",
                 F.expr(f"slice(split(line, ' '), {leading + 1}, length(line) + 1)").alias("words")), "distinct-lines")
-    runs = distinct.select("line_key", "n_docs", F.explode(_runs(least_constant)).alias("run"))
+    runs = stored(distinct.select("line_key", "n_docs", F.explode(_runs(least_constant)).alias("run")), "line-runs")
     most_held = Window.partitionBy("run").orderBy(F.desc("n_docs"), "line_key")
     leaders = runs.withColumn("rank", F.row_number().over(most_held)).filter(F.col("rank") <= LEADERS).select(
         "run", F.col("line_key").alias("template"))
-    pairs = runs.select("run", "line_key").join(leaders, "run").select("line_key", "template").distinct()
-    equal = F.size(F.filter(F.zip_with("words", "template_words", lambda a, b: (a == b) & (a != FIELD)), lambda x: x))
-    matches = stored(
-        pairs.join(distinct.select("line_key", "n_docs", "first_id", "words"), "line_key")
-        .join(distinct.select(F.col("line_key").alias("template"), F.col("words").alias("template_words")), "template")
-        .filter(equal >= F.ceil(F.size("words") * least_constant - 1e-9))
-        .select("line_key", "template", "n_docs", "first_id"), "line-matches")
-    enough = matches.groupBy("template").agg(F.sum("n_docs").alias("n")).filter(F.col("n") >= least_docs)
-    likely = matches.join(enough.select("template"), "template").select("line_key", "template", "first_id")
-    held = (placed.select("doc", "line_key").join(likely.select("line_key", "template"), "line_key")
-            .select("template", "doc").distinct()
-            .groupBy("template").agg(F.count(F.lit(1)).alias("n_docs")).filter(F.col("n_docs") >= least_docs))
-    best = likely.join(held, "template").groupBy("line_key").agg(
-        F.max(F.struct("n_docs", "template")).alias("best"), F.min("first_id").alias("first_id"))
-    best = stored(best.select("line_key", "best.*", "first_id"), "boilerplate")
+    matches = _matches(runs.select("run", "line_key").join(leaders, "run").select("line_key", "template"),
+                       distinct, least_constant, "line-matches")
+    best = matches.join(_held(matches, placed, least_docs).withColumnRenamed("n_docs", "n"), "template").groupBy(
+        "line_key").agg(F.max(F.struct("n", "template")).alias("best"), F.min("first_id").alias("first_id"))
+    best = stored(best.select("line_key", F.col("best.n").alias("n_docs"), "best.template", "first_id"), "boilerplate")
     firsts = best.groupBy("template").agg(F.min("first_id").alias("first_id"))
-    return best.drop("first_id").join(firsts, "template").select("line_key", "template", "n_docs", "first_id")
+    led = best.drop("first_id").join(firsts, "template").select("line_key", "template", "n_docs", "first_id")
+
+    # Lines without a leader are templates of their own and meet every line that shares a run with them. Only those
+    # whose runs enough documents hold can recur.
+    open_runs = runs.join(best.select("line_key"), "line_key", "left_anti")
+    in_run = runs.groupBy("run").agg(F.sum("n_docs").alias("in_run"))
+    able = (open_runs.join(in_run, "run").groupBy("line_key").agg(F.sum("in_run").alias("n"))
+            .filter(F.col("n") >= least_docs).select("line_key"))
+    alone = open_runs.join(able, "line_key").select("run", F.col("line_key").alias("template"))
+    own = _matches(alone.join(runs.select("run", "line_key"), "run").select("line_key", "template"),
+                   distinct, least_constant, "own-matches")
+    first_of = own.groupBy("template").agg(F.min("first_id").alias("first_id"))
+    own_lines = _held(own, placed, least_docs).join(first_of, "template").select(
+        F.col("template").alias("line_key"), "template", "n_docs", "first_id")
+    return led.unionByName(own_lines)
 
 
 def drop_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_docs: int = 5,

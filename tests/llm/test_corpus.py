@@ -175,6 +175,22 @@ def test_boilerplate_lines_with_changed_words_go(spark):
     assert {r.doc_id: r.n_dropped for r in drop_boilerplate(docs).collect()} == {0: 0} | dict.fromkeys(range(1, 9), 1)
 
 
+def test_other_lines_of_the_same_runs_hide_no_template(spark):
+    # Made-up lines: a passage with one word changed in each of 10 documents, and 40 others that share word pairs
+    # with it and are held more often.
+    passage = [f"w{chr(97 + i)}" for i in range(20)]
+    changed = [(i, " ".join([*passage[:i + 4], "changed", *passage[i + 5:]])) for i in range(10)]
+    others = []
+    for i in range(40):
+        noise = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j)}" for j in range(20)]
+        at = 3 + 2 * (i % 8)
+        line = " ".join([*passage[:3], *noise[3:at], *passage[at:at + 4], *noise[at + 4:]])
+        others += [(100 + 4 * i + k, line) for k in range(4)]
+    for rows in (changed, changed + others):
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        assert {r.doc_id for r in drop_boilerplate(docs).where("n_dropped > 0").collect()} == set(range(1, 10))
+
+
 def test_lines_that_share_only_their_opening_stay(spark):
     ends = ["red", "green", "blue", "old", "new", "far"]
     docs = spark.createDataFrame(
