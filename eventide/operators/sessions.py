@@ -36,6 +36,25 @@ def conversion_rate(sessions: DataFrame) -> DataFrame:
                                      F.col("total_visitors").cast("double"))))
 
 
+def channel_revenue_credit(sessions: DataFrame) -> DataFrame:
+    """Revenue by each visitor's first channel beside revenue by the channel of the buying visit.
+
+    Rows equal in every column count once. They are told by a digest, so the nested hits aren't shuffled.
+    """
+    row = F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
+    revenue = F.coalesce("totals.transactionrevenue", F.lit(0))
+    visits = sessions.select("fullvisitorid", "channelgrouping", "visitstarttime", "visitid", "visit_date",
+                             revenue.alias("revenue"), row.alias("row")).dropDuplicates(["row"])
+    first = F.min(F.struct("visitstarttime", "visitid", "visit_date", "channelgrouping"))["channelgrouping"]
+    by_first = (visits.groupBy("fullvisitorid").agg(first.alias("channelgrouping"), F.sum("revenue").alias("revenue"))
+                .groupBy("channelgrouping").agg(F.count(F.lit(1)).alias("visitors"), F.sum("revenue").alias("first")))
+    by_visit = visits.groupBy("channelgrouping").agg(F.sum("revenue").alias("visit"))
+    return by_visit.join(by_first, "channelgrouping", "left").select(
+        "channelgrouping", F.coalesce("visitors", F.lit(0)).alias("visitors"),
+        (F.coalesce("first", F.lit(0)) / 1_000_000).alias("first_channel_revenue"),
+        (F.col("visit") / 1_000_000).alias("visit_channel_revenue"))
+
+
 def product_hits(sessions: DataFrame) -> DataFrame:
     """One row per product of each hit; empty or NULL arrays give no row."""
     hits = sessions.select("fullvisitorid", "visitid", "visit_date",

@@ -39,6 +39,10 @@ def session_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.session_features(web_sessions(spark, data_dir))
 
 
+def channel_revenue_credit_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.channel_revenue_credit(web_sessions(spark, data_dir))
+
+
 def session_date_splits_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.session_date_splits(web_sessions(spark, data_dir))
 
@@ -162,3 +166,19 @@ WITH hit AS (
 SELECT month, CAST(s.step AS INT) AS step, count(*) FILTER (furthest >= s.step) AS visitors
 FROM furthest, range(7) AS s(step) GROUP BY ALL
 """
+
+CHANNEL_REVENUE_CREDIT_SQL = """
+WITH visits AS (SELECT DISTINCT * FROM web_sessions),
+visitors AS (
+  SELECT fullvisitorid, min(ROW(visitstarttime, visitid, visit_date, channelgrouping))[4] AS channelgrouping,
+         sum(coalesce(totals.transactionrevenue, 0)) AS revenue
+  FROM visits GROUP BY fullvisitorid
+), by_first AS (
+  SELECT channelgrouping, count(*) AS visitors, sum(revenue) AS revenue FROM visitors GROUP BY channelgrouping
+), by_visit AS (
+  SELECT channelgrouping, sum(coalesce(totals.transactionrevenue, 0)) AS revenue FROM visits GROUP BY channelgrouping
+)
+SELECT channelgrouping, coalesce(visitors, 0) AS visitors, coalesce(f.revenue, 0) / 1000000 AS first_channel_revenue,
+       v.revenue / 1000000 AS visit_channel_revenue
+FROM by_visit v LEFT JOIN by_first f USING (channelgrouping)
+"""

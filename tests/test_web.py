@@ -16,6 +16,7 @@ CASES = [
     (plan.session_features_table, plan.SESSION_FEATURES_SQL),
     (plan.session_date_splits_table, plan.SESSION_DATE_SPLITS_SQL),
     (plan.product_hits_table, plan.PRODUCT_HITS_SQL),
+    (plan.channel_revenue_credit_report, plan.CHANNEL_REVENUE_CREDIT_SQL),
     (plan.session_funnel_report, plan.SESSION_FUNNEL_SQL),
     (inputs.request_latency_report, inputs.REQUEST_LATENCY_SQL),
 ]
