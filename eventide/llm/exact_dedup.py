@@ -1,7 +1,8 @@
 """Equal documents, found by comparing recipes of content-defined chunks.
 
-1. Each text is cut into chunks where its own content says so: at its line breaks. Equal texts
-   are cut equally, and an edit changes only the chunks that it touches.
+1. Each text is cut into chunks where its own content says so: after a line break, after a rare
+   sequence of letters, or after 4,096 characters without either. So equal texts are cut equally,
+   an edit changes only the chunks that it touches, and no chunk is long.
 2. Chunks are deduplicated by a 64-bit key. A second, independent hash and the length verify
    that a key stands for one content; a key that does not is replaced by a longer identifier.
 3. A text's recipe is the ordered list of its chunk identifiers. Texts are equal when their
@@ -19,9 +20,15 @@ from eventide.llm.storage import stored
 from eventide.sources.tables import load
 
 
+#: Where a chunk ends: at a line break or an ideographic full stop, or one letter into a word that
+#: follows certain word endings, which happens every few hundred characters.
+BOUNDARY = "[\\n\u3002]|[aiqy][dlt][^a-z][a-m]"
+CHUNK = f"(?s).{{0,4092}}?(?:{BOUNDARY})|.{{1,4096}}"
+
+
 def chunk_contents(text: Column) -> Column:
-    """A text's chunks in order; joined by line breaks, they are the text."""
-    return F.split(text, "\n")
+    """A text's chunks in order, which joined are the text; an empty text is one empty chunk."""
+    return F.when(text == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(text, F.lit(CHUNK), F.lit(0)))
 
 
 def chunk_recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

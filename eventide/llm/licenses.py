@@ -129,7 +129,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``last_word`` (smallest and largest place, else null), ``base_labels`` and ``labels`` (those of
     templates too; sorted, joined by commas) and ``score``: 1 with a phrase, else the largest share of a
     template held by one window, else 0. A null or blank text has no words and no labels. Rows that repeat
-    an id share the templates found in them. An empty table gives an empty result.
+    an id or have none are each labelled by their own text. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     starts = "|".join(p.replace(" ", BETWEEN) for p in PHRASES)
@@ -137,16 +137,18 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     places = F.flatten(F.array(*[F.arrays_zip(at.alias("at"), F.array_repeat(F.lit(label), F.size(at)).alias("label"))
                                  for label, at in ((label, phrase_places(F.col("words"), phrase))
                                                    for phrase, label in PHRASES.items())]))
-    base = (docs.select(F.col(id_col).alias("id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
+    # A row is named by its id, which may be missing or repeated, and a hash of its text.
+    row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"))
+    base = (docs.select(row.alias("id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                         words.alias("words"))
             .select("id", "n_words", F.when(F.size("words") > 0, places).alias("places")))
-    held = template_blocks(docs, id_col, text_col).groupBy("id").agg(
+    held = template_blocks(docs.select(row.alias("id"), text.alias("text")), "id", "text").groupBy("id").agg(
         F.collect_set("label").alias("held"), F.max("share").alias("share"))
     none = F.array().cast("array<string>")
     own = F.coalesce(F.array_distinct("places.label"), none)
     at = F.col("places.at")
     return base.join(held, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", F.coalesce(F.size(F.coalesce(at, F.array().cast("array<int>"))), F.lit(0))
+        F.col("id.id").alias(id_col), "n_words", F.coalesce(F.size(F.coalesce(at, F.array().cast("array<int>"))), F.lit(0))
         .cast("long").alias("n_base"), F.array_min(at).cast("long").alias("first_word"),
         F.array_max(at).cast("long").alias("last_word"), F.array_join(F.array_sort(own), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(own, F.coalesce("held", none))), ",").alias("labels"),

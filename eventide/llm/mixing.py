@@ -113,7 +113,10 @@ def mix_pieces(sizes: DataFrame, targets: DataFrame, block_words: int, max_passe
     draw = F.xxhash64(F.lit(seed), "id").bitwiseAND(F.lit((1 << 40) - 1))
     shuffled = sizes.withColumn("draw", draw).withColumn(
         "bucket", F.floor(F.col("draw") * buckets / (1 << 40)))
-    laid = running_total(shuffled, "source_no", "bucket", ["draw", "id", "size"], F.col("size"), "start")
+    order = ["draw", "id", "size"]
+    laid = running_total(shuffled, "source_no", "bucket", order, F.col("size"), "start")
+    # Rows that repeat an id without words start at one word; their place in the bucket tells them apart.
+    laid = laid.withColumn("place", F.row_number().over(Window.partitionBy("source_no", "bucket").orderBy(*order)))
     laid = laid.join(targets.select("source_no", "source_size", F.floor("target").alias("words")), "source_no")
     passes = laid.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(max_passes - 1)))).withColumn(
         "begin", F.col("start") + F.col("pass") * F.col("source_size"))
@@ -125,7 +128,7 @@ def mix_pieces(sizes: DataFrame, targets: DataFrame, block_words: int, max_passe
     overlap = (F.least(F.col("finish"), (F.col("block") + 1) * block_words)
                - F.greatest(F.col("begin"), F.col("block") * block_words))
     return (pieces.join(slots, ["source_no", "block"], "left")
-            .groupBy("id", "source_no", "start", "size", "pass")
+            .groupBy("id", "source_no", "start", "place", "size", "pass")
             .agg(F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), overlap)), F.lit(0)).alias("taken"),
                  F.min("slot").alias("slot")))
 
@@ -137,7 +140,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Sources, in code-point order with null last, get ``weights`` in turn. The mix holds ``share``
     times all words. Returns two tables: one row per document and pass (``id``, ``source_no``,
-    ``start``, ``size``, ``pass``, ``taken``, ``slot``) and one per source
+    ``start``, ``place``, ``size``, ``pass``, ``taken``, ``slot``) and one per source
     (:func:`source_targets`). Same rows and seed, same result.
 
     A null text has size 0 and takes nothing. Rows that repeat an id are each counted. Sources
@@ -155,7 +158,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all documents takes from each of them."""
     pieces, targets = mix_sources(load(spark, data_dir, "documents"))
-    taken = pieces.groupBy("id", "source_no", "start", "size").agg(F.sum("taken").alias("taken"))
+    taken = pieces.groupBy("id", "source_no", "start", "place", "size").agg(F.sum("taken").alias("taken"))
     return taken.join(targets, "source_no").select(
         F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 

@@ -180,21 +180,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Two texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard
     similarity of at least ``percent`` / 100. Returns the id, ``n_shingles``,
-    ``component_id`` (the smallest id reachable over links) and ``kept`` (that id is its own).
+    ``component_id`` (the smallest id reachable over links), ``kept`` (it is the row that its
+    component is named after) and ``text_key`` (a hash of the text, which with the id names a row).
 
     A null or blank text has an empty set and is linked with nothing. Rows that repeat an id
-    are each placed by their own text. A row without an id is kept and gets the component of
-    equal texts, if any. Other columns are ignored. An empty table gives an empty result.
+    are each placed by their own text, as id and text key together are a node. Rows that repeat
+    both share one fate. A row without an id is kept and gets the component of equal texts, if
+    any. Other columns are ignored. An empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key")).alias("id"),
+                        text.alias("text"))
     id_type = dict(texts.dtypes)["id"]
     sketches = stored(texts.mapInArrow(
         Sketcher(shingle_words, band_rows(percent)),
         f"id {id_type}, n_shingles long, set_key binary, signature array<long>, bands array<long>"),
         "sketches")
     linkable = sketches.filter("n_shingles > 0")
-    firsts = stored(linkable.groupBy("set_key").agg(F.min("id").alias("first_id")), "set-firsts")
-    nodes = linkable.join(firsts.withColumnRenamed("first_id", "id"), ["set_key", "id"])
+    firsts = stored(linkable.filter("id.id is not null").groupBy("set_key")
+                    .agg(F.min("id").alias("first_id")), "set-firsts")
+    nodes = linkable.dropDuplicates(["id"]).join(firsts.withColumnRenamed("first_id", "id"), ["set_key", "id"])
     buckets = nodes.select("id", F.explode("bands").alias("band"))
     crowded = (buckets.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("last"))
                .filter("a < last").select("band", "a"))
@@ -247,8 +252,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "set_key", F.coalesce("component", "first_id").alias("root"))
     component = F.coalesce("root", "id")
     return (sketches.select("id", "n_shingles", "set_key").join(roots, "set_key", "left")
-            .select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-                    F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
+            .select(F.col("id.id").alias(id_col), "n_shingles", component["id"].alias("component_id"),
+                    (F.col("id.id").isNull() | (F.col("id") == component)).alias("kept"),
+                    F.col("id.text_key").alias("text_key")))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

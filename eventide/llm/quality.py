@@ -62,10 +62,12 @@ def statistics_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def text_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id`` and the :data:`STATISTICS` of each row's whole text."""
-    id_type = dict(docs.dtypes)[id_col]
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        statistics_of, f"id {id_type}, " + ", ".join(f"{s} double" for s in STATISTICS))
+    """``id``, ``text_key`` (a hash of the text) and the :data:`STATISTICS` of each row's whole text."""
+    text = F.col(text_col).cast("string")
+    rows = docs.select(F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key")).alias("id"), text)
+    return rows.mapInArrow(
+        statistics_of, f"id {dict(rows.dtypes)['id']}, " + ", ".join(f"{s} double" for s in STATISTICS)).select(
+        "id.id", "id.text_key", *STATISTICS)
 
 
 Rule = tuple[tuple[int, str, float], ...]
@@ -130,14 +132,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     ``labels`` marks ids with 0 or 1 in ``label_col``; other values are passed over. Only the text
     enters the score. Null and blank texts are scored as texts without words. Rows that repeat an id
-    or have none are scored like others. An empty table gives an empty result.
+    or have none are scored like others; ``text_key``, a hash of the text, tells them apart. An empty table
+    gives an empty result.
     """
     statistics = stored(text_statistics(docs, id_col, text_col), "statistics")
     marks = labels.filter(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     rules = fit_rules(statistics.join(marks, "id"), **fit)
-    return statistics.select(F.col("id").alias(id_col), rules.score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.5).cast("int"))
+    return statistics.select(F.col("id").alias(id_col), rules.score.alias("score"), "text_key").select(
+        id_col, "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_key")
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -6,10 +6,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_equal, mix_documents
+from corpus_pipeline import drop_equal, drop_low_quality, drop_near_duplicates, mix_documents
 from eventide.llm import warc
 from eventide.llm.chat import conversation_digests, format_conversations, read_turns
-from eventide.llm.exact_dedup import equal_documents
+from eventide.llm.exact_dedup import chunk_contents, equal_documents
 from eventide.llm.fingerprints import document_fingerprints, likeness
 from eventide.llm.licenses import scan_licenses
 from eventide.llm.line_templates import drop_boilerplate
@@ -67,6 +67,33 @@ def test_near_duplicates_of_odd_rows(odd):
         1: (1, True), 2: (2, True), 3: (3, True), 4: (3, False), 5: (5, True)}
 
 
+def test_near_duplicates_with_repeated_ids_judge_each_text(spark):
+    base = [f"w{i}" for i in range(100)]
+    near = [" ".join([*base[:i], "changed", *base[i + 1:]]) for i in range(50, 90)]
+    # One id stands for a text of the family, another text and none; the family fills more than one block.
+    rows = [(i, text) for i, text in enumerate(near)] + [(5, "a text of its own in seven words"), (5, None), (7, "")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == len(rows)
+    assert all(r.component_id == 0 and r.kept == (r.doc_id == 0) for r in got if r.n_shingles > 50)
+    assert {(r.doc_id, r.n_shingles, r.component_id, r.kept) for r in got if r.n_shingles < 50} == {
+        (5, 4, 5, True), (5, 0, 5, True), (7, 0, 7, True)}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop_near_duplicates(spark, docs, "").collect()), key=str) == sorted(
+        [rows[0], *rows[-3:]], key=str)
+
+
+def test_chunks_join_to_the_text_and_survive_an_edit(spark):
+    draw = random.Random(2)
+    texts = ["", "\n", "x" * 10_000, "\U0001f600" * 5000, "".join(draw.choices("ab c.\n", k=30_000)),
+             "".join(draw.choices("a quick lamb ate it all day, ", k=60_000))]
+    rows = spark.createDataFrame([(t,) for t in [*texts, "An insertion. " + texts[-1]]], "text string").select(
+        "text", chunk_contents(F.col("text")).alias("chunks")).collect()
+    assert all("".join(r.chunks) == r.text and len(r.chunks) >= 1 for r in rows)
+    assert max(len(c) for r in rows for c in r.chunks) <= 4096
+    before, after = set(rows[-2].chunks), set(rows[-1].chunks)
+    assert len(before) > 100 and len(before & after) > 0.8 * len(before)
+
+
 def test_equal_documents_of_odd_rows(odd):
     rows = {(r.doc_id, r.keep_id, r.group_size, r.kept) for r in equal_documents(odd).collect()}
     assert rows == {(1, 2, 2, False), (2, 2, 2, True), (3, 4, 3, False), (4, 4, 3, True), (None, None, 1, True),
@@ -88,6 +115,30 @@ def test_pipeline_mixes_repeated_rows_and_rows_without_id(spark):
     assert sum(len(text.split()) for _, text in mixed) == 18
 
 
+def test_mix_counts_each_repeated_empty_row(spark):
+    docs = spark.createDataFrame([(1, "", "s")] * 3 + [(2, "one two", "s")], "doc_id long, text string, source string")
+    assert mix_sources(docs)[0].filter("id = 1").count() == 2 * 3
+
+
+def test_pipeline_keeps_columns_of_clashing_names(spark):
+    schema = "doc_id long, text string, source string, n_chars long, text_sha256 string, row int, id int, slot int, text_key int"
+    docs = spark.createDataFrame([(1, "one two three", "s", 13, "mine", 1, 2, 3, 4),
+                                  (1, "four five six", "s", 13, "too", 1, 2, 3, 4)], schema)
+    for stage in (drop_equal, drop_near_duplicates, mix_documents):
+        rows = stage(spark, docs, "")
+        assert rows.columns == docs.columns and set(map(tuple, rows.collect())) >= {tuple(docs.first())}
+        assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_pipeline_drops_only_the_bad_one_of_texts_with_one_id(spark, scratch_dir):
+    rows = [(i, "BUY NOW!! ### $$$ " if i % 4 == 0 else "A calm line of ordinary prose. ") for i in range(400)]
+    spark.createDataFrame([(i, int(i % 4 != 0)) for i, _ in rows], "doc_id long, quality int").write.parquet(
+        f"{scratch_dir}/labels.parquet")
+    extra = [(1000, rows[0][1]), (1000, rows[1][1]), (None, rows[0][1]), (None, rows[1][1])]
+    kept = drop_low_quality(spark, spark.createDataFrame(rows + extra, "doc_id long, text string"), scratch_dir)
+    assert [tuple(r) for r in kept.filter("doc_id = 1000 or doc_id is null").collect()] == [extra[1], extra[3]]
+
+
 def test_mix_meets_targets(spark, odd):
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), (F.col("id") % 50).cast("int"))
                                    .alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
@@ -149,6 +200,13 @@ def test_wrapped_license_notices(spark):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {1: "bsd", 2: "mit", 3: "bsd"}
 
 
+def test_license_templates_without_or_with_repeated_ids(spark):
+    text = "You may not use this file except in compliance with the License."
+    docs = spark.createDataFrame([(None, text), (1, text), (1, "other words"), (None, "no")], "doc_id long, text string")
+    assert sorted(((r.doc_id, r.labels) for r in scan_licenses(docs).collect()), key=str) == [
+        (1, ""), (1, "apache"), (None, ""), (None, "apache")]
+
+
 def test_licenses(spark, odd):
     docs = spark.createDataFrame([
         (1, "x MIT  License, mit-license"), (2, "You may not use this file, except in compliance with the License!"),
