@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and returns a table; :func:`run` writes it as Parquet to the
 shared working folder and hands it to the next one. All stages but the last return the columns of
-``documents``. Rows without a ``doc_id`` can't be named by a stage's decisions and always stay.
+``documents``, whatever their names. A stage names a row by ``doc_id`` and a hash of its text, so each of
+several texts with one id is judged by itself. Null texts count as empty. Empty tables give empty results.
 """
 
 from __future__ import annotations
@@ -22,27 +23,38 @@ from eventide.sources.tables import load
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose ``doc_id`` and ``text_key`` are not among those of ``dropped``."""
+    named = dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
+    same = docs["doc_id"].eqNullSafe(named["_id"]) & (F.xxhash64(docs["text"]) == named["_key"])
+    return docs.join(named, same, "left_anti")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules, learned from the ``labels`` table, don't reject."""
+    """Documents that the quality rules, learned from the ``labels`` table, don't reject.
+
+    Rows without an id are judged like others.
+    """
     scores = score_quality(docs, load(spark, data_dir, "labels").filter(~held_out()))
     return _without(docs, scores.filter("predicted = 0"))
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each text: the one with the largest id, once if rows repeat it."""
+    """One document of each text: the one with the largest id, once if rows repeat it.
+
+    Rows without an id stay, all of them.
+    """
     dropped = equal_documents(docs).filter("not kept").select("doc_id", "text_sha256").distinct()
-    text_sha256 = F.sha2(F.coalesce("text", F.lit("")), 256)
-    left = docs.withColumn("text_sha256", text_sha256).join(dropped, ["doc_id", "text_sha256"], "left_anti")
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (left.withColumn("_unnamed", unnamed).dropDuplicates(["doc_id", "text_sha256", "_unnamed"])
-            .select(*docs.columns))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias(
+        "text_sha256"), F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).alias("unnamed"))
+    return (rows.join(dropped, ["doc_id", "text_sha256"], "left_anti")
+            .dropDuplicates(["doc_id", "text_sha256", "unnamed"]).select("row.*"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows without an id stay.
+    """
     return _without(docs, near_duplicates(docs).filter("not kept"))
 
 
@@ -54,16 +66,14 @@ def mix_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     which are all joined to one of these rows.
     """
     others = F.xxhash64(*[c for c in docs.columns if c != "text"]).cast("string")
-    keyed = docs.withColumn("_row", F.sha2(F.concat_ws(":", others, "text"), 256))
-    pieces, _ = mix_sources(keyed, id_col="_row")
-    taken = pieces.filter("taken > 0").select(
-        F.col("id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"),
-        F.col("slot").alias("_slot"))
-    text = F.when(F.col("_taken") < F.col("_size"), first_words(F.col("text"), F.col("_taken"))).otherwise(
-        F.col("text"))
-    mixed = (keyed.dropDuplicates(["_row"]).join(taken, F.col("_row") == F.col("_id"))
-             .withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")))
-    return mixed.sort("_slot", "doc_id").select(*docs.columns)
+    keyed = docs.select(F.struct("*").alias("row"), F.sha2(F.concat_ws(":", others, "text"), 256).alias("id"),
+                        "text", "source")
+    pieces, _ = mix_sources(keyed, id_col="id")
+    taken = pieces.filter("taken > 0").select("id", "size", "taken", "slot")
+    text = F.when(F.col("taken") < F.col("size"), first_words(F.col("text"), F.col("taken"))).otherwise(F.col("text"))
+    mixed = keyed.drop("source").dropDuplicates(["id"]).join(taken, "id").withColumn("text", text)
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return mixed.sort("slot", "row.doc_id").select(*[own.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def encode_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
