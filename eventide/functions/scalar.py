@@ -97,3 +97,8 @@ def conditional(cases: list[tuple[Column, object]], default: object = None) -> C
     for cond, value in cases:
         out = F.when(cond, value) if out is None else out.when(cond, value)
     return out.otherwise(default) if out is not None else F.lit(default)
+
+
+def hour_start(col: str) -> Column:
+    """UTC hour of a timestamp, independent of the session time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(col)) / 3600) * 3600)

@@ -114,26 +114,43 @@ def count_columns(names: Sequence[str]) -> list[str]:
     return [f"cnt_{name}" for name in names]
 
 
-EVENT_SHARES = 16
+ROWS_PER_SHARE = 1_000_000
+HEAVY_USERS = 10_000
 
 
-def early_behavior(events: DataFrame, users: DataFrame,
-                   names: Sequence[str] = EARLY_EVENTS) -> DataFrame:
+def _heavy_users(named: DataFrame, rows_per_share: int) -> DataFrame:
+    """``shares`` of the largest users by event count, for those above one share.
+
+    At most HEAVY_USERS rows, so the table can be broadcast at any size of the export. A user
+    who isn't among them holds less than 1 / HEAVY_USERS of all events, which one task can take.
+    """
+    return (named.groupBy("user_pseudo_id").agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > rows_per_share)
+            .orderBy(F.desc("n"), "user_pseudo_id").limit(HEAVY_USERS)
+            .select("user_pseudo_id", F.ceil(F.col("n") / rows_per_share).cast("int").alias("shares")))
+
+
+def early_behavior(events: DataFrame, users: DataFrame, names: Sequence[str] = EARLY_EVENTS,
+                   rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
     """Per user, counts of each listed event with a timestamp up to and including the cutoff.
 
     The cutoff is ``ts_24hr_after_first_engagement`` of ``users``; events before
-    the first engagement count too. Only the listed names are shuffled. A user's
-    events are dealt to ``EVENT_SHARES`` tasks by their timestamp, each with a copy
-    of the user's cutoff, so a device that holds much of the export is spread; the
-    counts of the shares are added up. Users without a counted event get zeros.
+    the first engagement count too. Only the listed names are shuffled. The events of
+    a user with more than ``rows_per_share`` of them are dealt to as many tasks as that
+    takes, each with a copy of the user's cutoff, so a device that holds much of the
+    export is spread; the counts of the shares are added up. Users without a counted
+    event get zeros.
     """
-    shares = F.explode(F.sequence(F.lit(0), F.lit(EVENT_SHARES - 1)))
-    cutoffs = users.select("user_pseudo_id", shares.alias("share"),
-                           F.col("ts_24hr_after_first_engagement").alias("cutoff"))
     named = (events.where(F.col("event_name").isin(list(names)))
-             .select("user_pseudo_id", "event_name", "event_timestamp",
-                     F.pmod(F.hash("event_timestamp"), F.lit(EVENT_SHARES)).alias("share")))
-    taken = (named.join(cutoffs, ["user_pseudo_id", "share"], "inner")
+             .select("user_pseudo_id", "event_name", "event_timestamp"))
+    heavy = F.broadcast(_heavy_users(named, rows_per_share))
+    shares = F.coalesce("shares", F.lit(1))
+    cutoffs = users.join(heavy, "user_pseudo_id", "left").select(
+        "user_pseudo_id", F.explode(F.sequence(F.lit(0), shares - 1)).alias("share"),
+        F.col("ts_24hr_after_first_engagement").alias("cutoff"))
+    dealt = named.join(heavy, "user_pseudo_id", "left").withColumn(
+        "share", F.pmod(F.xxhash64("event_timestamp", "event_name"), shares).cast("int")).drop("shares")
+    taken = (dealt.join(cutoffs, ["user_pseudo_id", "share"], "inner")
              .where(F.col("event_timestamp") <= F.col("cutoff")))
     counts = taken.groupBy("user_pseudo_id").agg(*[
         F.count_if(F.col("event_name") == F.lit(name)).alias(col)

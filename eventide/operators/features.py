@@ -17,6 +17,7 @@ from eventide.models.prep import (
     ArrayAssembler, MaxScalerModel, OneHotModel, SlotVocabularyModel, StandardScalerModel,
 )
 from eventide.operators.quantiles import long_values, value_at_ranks, value_counts_of
+from eventide.operators.splits import ranked
 
 MAX_ONE_HOT_VALUES = 10_000
 
@@ -74,6 +75,25 @@ def fit_one_hot(df: DataFrame, col: str, prefix: str | None = None,
     return OneHotModel.of(col=col, values=list(values), names=cols)
 
 
+def encoding_slots(df: DataFrame, cols: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+    """``feature``, ``value`` and ``slot_index`` of each slot of a one-hot encoding.
+
+    Slots are in the order of ``cols``; a column of ``categorical`` has one per distinct
+    value, sorted with NULL first, any other column has one in all. Values stay in Spark
+    however many there are: they are ranked in ranges of their first two bytes, so there
+    are at most 65,537 ranges for each column.
+    """
+    first_bytes = F.conv(F.rpad(F.substring(F.hex(F.encode("value", "UTF-8")), 1, 4), 4, "0"), 16, 10)
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("at"), F.lit(c).alias("feature"), F.col(c).cast("string").alias("value"))
+        for i, c in enumerate(cols) if c in categorical])).alias("slot")).select("slot.*").distinct()
+    numbers = df.sparkSession.createDataFrame(
+        [(i, c, None) for i, c in enumerate(cols) if c not in categorical], "at int, feature string, value string")
+    rank = F.when(F.col("value").isNull(), 0).otherwise(first_bytes.cast("int") + 1)
+    return ranked(values.unionByName(numbers), [F.col("at"), F.col("value").asc_nulls_first()],
+                  F.col("at") * 65_537 + rank).select("feature", "value", F.col("_rank").cast("int").alias("slot_index"))
+
+
 def top_k_vocabulary(df: DataFrame, cols: Sequence[str], max_tokens: int = 5) -> DataFrame:
     """Most frequent values per column, slot 1 the most frequent, ties by value.
 

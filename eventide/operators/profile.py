@@ -305,8 +305,10 @@ def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.struct(F.lit(c).alias("feature"), F.col(c).cast("bigint").alias("value")) for c in cols
     ])).alias("kv")).select("kv.*").where(F.col("value").isNotNull())
     counts = stacked.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("count"))
-    per_feature = Window.partitionBy("feature")
-    return (counts.withColumn("share", F.col("count") / F.sum("count").over(per_feature))
+    # One total per listed column.
+    totals = counts.groupBy("feature").agg(F.sum("count").alias("total"))
+    return (counts.join(F.broadcast(totals), "feature")
+            .select("feature", "value", "count", (F.col("count") / F.col("total")).alias("share"))
             .orderBy("feature", F.desc("count"), "value"))
 
 

@@ -2,11 +2,12 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a column in one
 aggregation buffer. Here the values are instead cut into value-range buckets at
-approximate quantiles (about VALUES_PER_BUCKET values each), duplicates
+approximate quantiles, duplicates
 collapse in a map-side count per (feature, bucket, value), bucket totals give
 each bucket's rank offset, and only the buckets that hold a wanted rank are
-ranked, each in its own window partition over distinct values. Memory per
-task is bounded by a bucket's distinct values, not by the column.
+ranked, each in its own window partition over distinct values. Both the number
+of buckets and the values in one grow with the square root of the column, so
+neither the cut points nor a task's rows become too many.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-VALUES_PER_BUCKET = 200_000
-MIN_BUCKETS, MAX_BUCKETS = 16, 8192
+LEAST_BUCKETS = 16
+#: Values in a bucket for each bucket there is: 250 million values make 1,000 buckets of 250,000.
+VALUES_PER_BUCKET_SQUARED = 256
 
 
 def long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -37,8 +39,8 @@ def value_counts_of(df: DataFrame, cols: Sequence[str]) -> dict[str, int]:
 
 
 def bucket_count(n: int) -> int:
-    """Buckets so that one bucket holds about VALUES_PER_BUCKET values."""
-    return int(min(MAX_BUCKETS, max(MIN_BUCKETS, math.ceil(n / VALUES_PER_BUCKET))))
+    """Buckets for ``n`` values, growing with the square root of ``n``."""
+    return max(LEAST_BUCKETS, math.ceil(math.sqrt(n / VALUES_PER_BUCKET_SQUARED)))
 
 
 def bucketed_values(df: DataFrame, cols: Sequence[str], counts: dict[str, int]) -> DataFrame:

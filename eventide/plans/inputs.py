@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.scalar import hash_unit
+from eventide.functions.scalar import hash_unit, hour_start
 from eventide.sources.images import attach_blobs, parse_manifest
 from eventide.sources.requests import parse_instances
 from eventide.sources.schemas import SCORING_REQUESTS
@@ -106,7 +106,7 @@ def request_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("logged_at", "received_at", "endpoint")).alias("first")).select("first.*")
     delay = (F.unix_micros("logged_at") - F.unix_micros("received_at")) / 1e6
     return (requests.withColumn("delay", delay)
-            .groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "endpoint")
+            .groupBy(hour_start("received_at").alias("hour_start"), "endpoint")
             .agg(F.count(F.lit(1)).alias("requests"), F.percentile("delay", F.lit(0.5)).alias("p50_seconds"),
                  F.percentile("delay", F.lit(0.95)).alias("p95_seconds"),
                  F.avg((F.col("delay") >= 3600).cast("double")).alias("late_share")))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from eventide.functions.scalar import recode
 from eventide.operators import features as feat
 from eventide.operators import splits
-from eventide.operators.churn import count_columns, EARLY_EVENTS
 from eventide.operators.sessions import CATEGORICAL, NUMERIC, TRAIN_RANGE, session_features
 from eventide.plans import churn as churn_plan
 from eventide.plans.inputs import fuel_rows
@@ -206,35 +205,13 @@ def assemble_session_vectors_table(spark: SparkSession, data_dir: str) -> DataFr
 # Churn --------------------------------------------------------------------
 
 CHURN_CATEGORICAL = ("country", "operating_system", "language")
-CHURN_NUMERIC = tuple(count_columns(EARLY_EVENTS)) + (
-    "user_first_engagement", "month", "julianday", "dayofweek")
-
-
-def churn_encoders(training: DataFrame):
-    return [feat.fit_one_hot(training, c) for c in CHURN_CATEGORICAL]
-
-
-def churn_slots(training: DataFrame, encoders=None) -> list[tuple[str, str | None, str]]:
-    """(feature, value, encoded column) per slot in table column order."""
-    encoders = encoders or churn_encoders(training)
-    by_col = {e.values["col"]: e.values for e in encoders}
-    slots = []
-    for c in training.columns:
-        if c in ("user_pseudo_id", "churned"):
-            continue
-        if c in by_col:
-            slots += [(c, v, name) for v, name in zip(by_col[c]["values"], by_col[c]["names"])]
-        else:
-            slots.append((c, None, c))
-    return slots
 
 
 def churn_feature_encoding_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    training = churn_plan.training_frame(churn_plan.app_events(spark, data_dir)).persist()
-    slots = churn_slots(training)
-    training.unpersist()
-    return spark.createDataFrame([(f, v, i) for i, (f, v, _) in enumerate(slots)],
-                                 "feature string, value string, slot_index int")
+    """Slots of the churn training table's inputs, identifier and label left out."""
+    training = churn_plan.training_frame(churn_plan.app_events(spark, data_dir))
+    inputs = [c for c in training.columns if c not in ("user_pseudo_id", "churned")]
+    return feat.encoding_slots(training, inputs, CHURN_CATEGORICAL)
 
 
 # DuckDB statements over the tables registered as views under their own names.

@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from eventide.operators.churn import early_behavior, returning_users
 from eventide.plans import churn as plan
 from tests.conftest import data_root
 from tests.oracle import assert_same
@@ -32,3 +33,12 @@ def test_sample_percent_bounds(spark, sf_medium):
     k = df.count()
     assert abs(k - 0.01 * n) <= 3 * (0.01 * n) ** 0.5 + 0.002 * n
     assert df.schema == plan.app_events(spark, sf_medium).schema
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_early_behavior_of_users_dealt_to_many_tasks(spark, scale):
+    events = plan.app_events(spark, os.path.join(data_root(), scale))
+    users = returning_users(events)
+    whole = early_behavior(events, users)
+    dealt = early_behavior(events, users, rows_per_share=3)
+    assert whole.exceptAll(dealt).count() == 0 and whole.count() == dealt.count()

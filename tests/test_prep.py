@@ -2,6 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from eventide.operators.features import encoding_slots
 from eventide.plans import inputs, prep
 from tests.oracle import assert_same
 
@@ -148,6 +149,15 @@ def test_churn_encoding(spark, sf_small):
     assert rows[-1].feature == "dayofweek" and rows[-1].value is None
 
 
+def test_encoding_has_a_slot_for_each_of_many_values(spark):
+    values = [None, "", "a", "\u00e9", "\uffff", "\U0001f600", *(f"v{i}" for i in range(20_000))]
+    df = spark.createDataFrame([(v, 1, "x") for v in values * 2], "c string, n int, d string")
+    got = encoding_slots(df, ["n", "c", "d"], ["c", "d"]).orderBy("slot_index").collect()
+    in_order = [None, *sorted(values[1:], key=lambda v: v.encode())]
+    assert [tuple(r) for r in got] == [
+        (f, v, i) for i, (f, v) in enumerate([("n", None), *(("c", v) for v in in_order), ("d", "x")])]
+
+
 def test_sample_requests_keeps_whole_requests(spark, sf_medium):
     from eventide.plans import inputs
     kept = inputs.sample_requests_table(spark, sf_medium)
