@@ -4,9 +4,8 @@ Binary logistic, softmax multiclass and squared-error objectives with the
 regularisation of the reference's boosters: learning rate, depth, gamma
 (minimum split loss), L1 (``reg_alpha``) and L2 (``reg_lambda``) on leaf
 weights, minimum child Hessian, minimum rows per leaf, row subsampling per
-round and column subsampling per tree. ``num_leaves`` caps leaves per tree:
-each level accepts its best splits first until the budget is used, which
-approximates leaf-wise growth with level-wise passes.
+round and column subsampling per tree. Trees grow leaf-wise: ``num_leaves`` caps
+leaves per tree, and the leaf whose split gains most in the whole tree is split next.
 
 Several hyperparameter trials can be fitted in the same passes: each trial's
 trees are separate slots of :mod:`eventide.models.trees`, so a search costs
@@ -18,6 +17,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.models import trees as T
+from eventide.session import checkpoint_dir
+
+MAX_DEPTH = 60                         # of trees without a depth limit; node numbers double with each level
 
 
 @dataclass
@@ -88,11 +91,14 @@ def _probabilities(margin: np.ndarray, trials, offsets, t) -> np.ndarray:
 
 
 def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
-                checkpoint_every: int = 1, auc_roles: Sequence[int] = (1,)):
+                checkpoint_every: int = 10, auc_roles: Sequence[int] = (1,)):
     """Fit every trial on ``prepare_rows`` output; rows with role 0 train.
 
     Returns (models, history): one model dict per trial (trees truncated to the
-    best round when early stopping) and rows (trial, round, role, metric, value).
+best round when early stopping) and rows (trial, round, role, metric, value).
+
+    Margins are worked out from those of the last checkpoint and the trees grown since, so plans stay short
+    and the binned rows are written once in ``checkpoint_every`` rounds.
     """
     trials = list(trials)
     layout = _slot_layout(trials)
@@ -121,12 +127,10 @@ def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
             base.append([0.0] * p.width)
     flat_base = [v for b in base for v in b]
     n_rows = rows.count()
-    data = T.size_partitions(rows, n_rows).withColumn(
-        "_margin", F.array(*[F.lit(float(v)) for v in flat_base]))
-    data = T.cut_lineage(data, None, 1, 0)
-    train_rows = n_rows
-    max_bins = data.select(F.array_max("_bins").alias("m")).agg(F.max("m")).first()[0] or 0
-    max_bins += 1
+    checkpoint_dir(spark)
+    start = T.size_partitions(rows, n_rows).withColumn(
+        "_margin", F.array(*[F.lit(float(v)) for v in flat_base])).checkpoint()
+    data, since = start.persist(), []
 
     schema = data.schema
     round_trees: list[list[list[T.Tree]]] = [[] for _ in trials]
@@ -153,64 +157,68 @@ def fit_boosted(rows: DataFrame, n_features: int, trials: Sequence[BoostParams],
                               "gamma": p.gamma, "min_child_weight": p.min_child_weight,
                               "min_data": p.min_data, "min_gain": p.min_gain,
                               "features": features, "seed": p.seed, "round": rnd}
-            depth[s] = p.max_depth if p.max_depth and p.max_depth > 0 else 64
-            budget[s] = p.num_leaves or (1 << 30)
+            depth[s] = p.max_depth if p.max_depth and p.max_depth > 0 else MAX_DEPTH
+            budget[s] = p.num_leaves
 
-        def stats_fn(batch, slot, rnd=rnd):
-            t, k = layout[slot]
-            p = trials[t]
-            margin = _margins_array(batch, n_slots)
-            y = batch.column("_y").to_numpy(zero_copy_only=False)
-            role = batch.column("_role").to_numpy(zero_copy_only=False)
-            mask = (role != p.holdout_role) if p.holdout_role is not None else role == T.ROLE_TRAIN
-            if p.subsample < 1.0:
-                keys = batch.column("_key").to_numpy(zero_copy_only=False)
-                bag = (rnd - 1) // max(1, p.bagging_freq)
-                mask &= T.uniform(keys, p.seed, bag, t) < p.subsample
-            prob = _probabilities(margin, trials, offsets, t)
-            if p.objective == "softmax":
-                pk = prob[:, k]
-                g = pk - (y == k)
-                h = np.maximum(pk * (1 - pk), 1e-16)
-            elif p.objective == "binary":
-                g = prob - y
-                h = np.maximum(prob * (1 - prob), 1e-16)
-            else:
-                g = prob - y
-                h = np.ones_like(g)
-            return np.column_stack([g, h, np.ones_like(g)]), mask
+        def stats_fn(rows, rnd=rnd):
+            margin = _margins_array(rows, n_slots)
+            y, role, keys = (rows.column(c).to_numpy() for c in ("_y", "_role", "_key"))
+
+            @lru_cache(maxsize=1)
+            def of_trial(t):
+                p = trials[t]
+                mask = (role != p.holdout_role) if p.holdout_role is not None else role == T.ROLE_TRAIN
+                if p.subsample < 1.0:
+                    bag = (rnd - 1) // max(1, p.bagging_freq)
+                    mask = mask & (T.uniform(keys, p.seed, bag, t) < p.subsample)
+                return _probabilities(margin, trials, offsets, t), mask
+
+            def of_slot(slot):
+                t, k = layout[slot]
+                prob, mask = of_trial(t)
+                if trials[t].objective == "softmax":
+                    prob, hit = prob[:, k], y == k
+                else:
+                    hit = y
+                h = np.ones_like(prob) if trials[t].objective == "squared" else np.maximum(prob * (1 - prob), 1e-16)
+                return np.column_stack([prob - hit, h, np.ones_like(h)]), mask
+
+            return of_slot
 
         def leaf_fn(slot, stats):
             t, _ = layout[slot]
             p = trials[t]
             g, h = float(stats[0]), float(stats[1])
-            return [-float(T._soft(g, p.reg_alpha)) / (h + p.reg_lambda) * p.eta]
+            weight = h + p.reg_lambda
+            return [-float(T._soft(g, p.reg_alpha)) / weight * p.eta if weight else 0.0]
 
-        grown = T.grow(data, n_features, 3, stats_fn, slots, params, leaf_fn, depth,
-                       budget if any(trials[layout[s][0]].num_leaves for s in slots) else None,
-                       train_rows=train_rows, max_bins=max_bins)
+        grown = T.grow(data, n_features, 3, stats_fn, slots, params, leaf_fn, depth, budget)
         for t in active:
             round_trees[t].append([grown[offsets[t] + k] for k in range(trials[t].width)])
 
-        compact = {s: grown[s].compact(1) for s in slots}
+        since.append({s: grown[s].compact(1) for s in slots})
 
-        def add_trees(batches):
+        def add_trees(batches, since=tuple(since)):
             for batch in batches:
                 n = batch.num_rows
                 if n == 0:
                     continue
                 bins = T._list_matrix(batch.column("_bins"), n_features, np.int64)
                 margin = _margins_array(batch, n_slots).copy()
-                for s, arrays in compact.items():
-                    margin[:, s] += arrays[4][T.route(bins, arrays)][:, 0]
+                for compact in since:
+                    for s, arrays in compact.items():
+                        margin[:, s] += arrays[4][T.route(bins, arrays)][:, 0]
                 offs = pa.array(np.arange(0, n * n_slots + 1, n_slots, dtype=np.int32))
                 arr = pa.ListArray.from_arrays(offs, pa.array(margin.ravel()))
                 cols = [batch.column(name) if name != "_margin" else arr for name in schema.names]
                 yield pa.RecordBatch.from_arrays(cols, schema=batch.schema)
 
         previous = data
-        data = T.cut_lineage(data.mapInArrow(add_trees, schema), None, rnd, checkpoint_every,
-                             materialise=False)
+        data = start.mapInArrow(add_trees, schema)
+        if len(since) == checkpoint_every:
+            start, since = data.checkpoint(), []
+            data = start
+        data = data.persist()
         # The metrics job fills the new cache; only then is the previous one released.
         values = _round_metrics(data, trials, offsets, n_slots, sorted(active), auc_roles)
         previous.unpersist()

@@ -35,22 +35,24 @@ def fit_forest(rows: DataFrame, n_features: int, n_classes: int, n_trees: int =
               for t in range(n_trees)}
     depth = {t: max_depth for t in range(n_trees)}
 
-    def stats_fn(batch, slot):
-        y = batch.column("_y").to_numpy(zero_copy_only=False).astype(np.int64)
-        keys = batch.column("_key").to_numpy(zero_copy_only=False)
-        role = batch.column("_role").to_numpy(zero_copy_only=False)
-        w = T.poisson_one(T.uniform(keys, seed, slot)) * (role == T.ROLE_TRAIN)
-        stats = np.zeros((len(y), n_classes))
-        stats[np.arange(len(y)), np.clip(y, 0, n_classes - 1)] = w
-        return stats, w > 0
+    def stats_fn(rows):
+        y = np.clip(rows.column("_y").to_numpy().astype(np.int64), 0, n_classes - 1)
+        keys, role = rows.column("_key").to_numpy(), rows.column("_role").to_numpy()
+
+        def of_tree(slot):
+            w = T.poisson_one(T.uniform(keys, seed, slot)) * (role == T.ROLE_TRAIN)
+            stats = np.zeros((len(y), n_classes))
+            stats[np.arange(len(y)), y] = w
+            return stats, w > 0
+
+        return of_tree
 
     def leaf_fn(slot, stats):
         total = float(np.sum(stats))
         return (np.asarray(stats) / total).tolist() if total > 0 else [1.0 / n_classes] * n_classes
 
-    train_rows = data.where(F.col("_role") == T.ROLE_TRAIN).count()
     grown = T.grow(data, n_features, n_classes, stats_fn, list(range(n_trees)), params, leaf_fn,
-                   depth, train_rows=train_rows)
+                   depth)
     data.unpersist()
     return [grown[t] for t in range(n_trees)]
 

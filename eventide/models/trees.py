@@ -1,26 +1,20 @@
 """Histogram tree growing on Spark: boosted trees and random forests.
 
 Training rows stay on the executors. Features are binned once (quantile cuts)
-into an int array column and cached. Trees then grow level by level; one level
-of every tree being grown is one Spark job:
+into an int array column and cached. Trees then grow best split first; the open
+leaves of every tree being grown are searched in one Spark job:
 
 1. ``mapInArrow`` routes each row down the partial trees and sums per-row
    statistics (gradient and Hessian for boosting, weighted class counts for a
-   forest) into histograms keyed by (slot, node, feature, bin);
-2. Spark adds the partial histograms of all tasks (map-side combine, then a
-   shuffle on the key);
-3. the histograms are repartitioned by (slot, node) and ``mapInPandas`` picks
+   forest) into one histogram per task, keyed by (slot, node, feature, bin);
+2. Spark adds the histograms of all tasks by that key;
+3. the sums are repartitioned by (slot, node) and ``mapInPandas`` picks
    every node's best split on the executors, vectorised over the nodes of a
    partition, so only one row per node reaches the driver.
 
-When the summed histogram is provably small (bounded by pending nodes x
-features x bins and by training rows x features), steps 2 and 3 run on the
-driver instead, which saves two shuffles per level on small tables.
-
 A *slot* is one tree being grown: a class of a softmax round, one tree of a
 forest, or one hyperparameter trial, so many trees share every pass. After a
-round, a second ``mapInArrow`` adds the new trees' outputs to the cached
-margins; lineage is cut with a reliable checkpoint every few rounds.
+round, a second ``mapInArrow`` adds the new trees' outputs to the margins.
 
 Missing values get bin 0 and therefore always go left. A split "bin <= b goes
 left" is equivalent to a threshold on the raw value, because bins are monotone.
@@ -28,7 +22,7 @@ left" is equivalent to a threshold on the raw value, because bins are monotone.
 
 from __future__ import annotations
 
-import json
+import heapq
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -39,8 +33,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_dir
-
 ROLE_TRAIN, ROLE_VALID, ROLE_TEST = 0, 1, 2
 
 
@@ -313,21 +305,16 @@ SPLIT_SCHEMA = ("slot int, node long, feature int, thr int, gain double, "
                 "left array<double>, right array<double>, total array<double>")
 
 
-# ---------------------------------------------------------------- level pass
-
-DRIVER_CELLS = 2_000_000
-
+# ---------------------------------------------------------------- growing
 
-def level_pass(data: DataFrame, n_features: int, width: int, stats_fn, trees: dict[int, Tree],
-               params: dict, train_rows: int | None = None, max_bins: int = 258) -> list:
-    """Histograms of every pending node of every slot, and their best splits.
+def split_pass(data: DataFrame, n_features: int, width: int, stats_fn, trees: dict[int, Tree],
+               params: dict) -> list:
+    """Best split of every pending node of every slot, one row per node.
 
-    The summed histogram has at most min(pending nodes x features x bins,
-    training rows x features) cells per slot. When that proven bound is small
-    (``DRIVER_CELLS``) the driver searches it directly, saving a shuffle;
-    otherwise the search runs on the executors, partitioned by (slot, node).
+    Each task sums its own rows first. Spark then adds the sums of all tasks by (slot, node,
+    feature, bin), so a node that holds most rows is still spread over many tasks.
     """
-    compact = {s: t.compact() for s, t in trees.items() if t.pending}
+    compact = {s: t.compact(1) for s, t in trees.items() if t.pending}
     if not compact:
         return []
     stat_cols = [f"s{i}" for i in range(width)]
@@ -335,156 +322,119 @@ def level_pass(data: DataFrame, n_features: int, width: int, stats_fn, trees: di
         f"{c} double" for c in stat_cols)
 
     def histograms(batches):
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches).combine_chunks()
+        bins = _list_matrix(rows.column("_bins"), n_features, np.int32)
+        n_bins = int(bins.max()) + 1 if bins.size else 1
+        stats_of = stats_fn(rows)
+        for slot, arrays in compact.items():
+            stats, mask = stats_of(slot)
+            node = route(bins, arrays)
+            active = (arrays[0][node] == -2) & mask
+            if not active.any():
                 continue
-            bins = _list_matrix(batch.column("_bins"), n_features, np.int64)
-            nb = int(bins.max()) + 1 if bins.size else 1
-            out = []
-            for slot, arrays in compact.items():
-                stats, mask = stats_fn(batch, slot)
-                if mask is not None and not mask.any():
-                    continue
-                node = route(bins, arrays)
-                active = arrays[0][node] == -2
-                if mask is not None:
-                    active &= mask
-                if not active.any():
-                    continue
-                loc = node[active]
-                uniq, inv = np.unique(loc, return_inverse=True)
-                b = bins[active]
-                key = ((inv[:, None] * n_features + np.arange(n_features)[None, :]) * nb + b).ravel()
-                size = len(uniq) * n_features * nb
-                st = stats[active]
-                sums = [np.bincount(key, weights=np.repeat(st[:, d], n_features), minlength=size)
-                        for d in range(width)]
-                present = np.bincount(key, minlength=size) > 0
-                cells = np.flatnonzero(present)
-                u_idx, rem = np.divmod(cells, n_features * nb)
-                f_idx, bin_idx = np.divmod(rem, nb)
-                cols = {"slot": np.full(len(cells), slot, dtype=np.int32),
-                        "node": arrays[5][uniq[u_idx]].astype(np.int64),
-                        "feature": f_idx.astype(np.int32), "bin": bin_idx.astype(np.int32)}
-                for d in range(width):
-                    cols[stat_cols[d]] = sums[d][cells]
-                out.append(pa.RecordBatch.from_pydict(cols))
-            for rb in out:
-                yield rb
-
-    hist = data.mapInArrow(histograms, hist_schema)
+            uniq, inv = np.unique(node[active], return_inverse=True)
+            own, st = bins[active], stats[active]
+            parts = []
+            for f in range(n_features):
+                key = inv * n_bins + own[:, f]
+                cells = np.flatnonzero(np.bincount(key))
+                parts.append((np.full(len(cells), f), cells, *[
+                    np.bincount(key, weights=st[:, d])[cells] for d in range(width)]))
+            feature, cells, *sums = (np.concatenate(p) for p in zip(*parts))
+            at, bin_of = np.divmod(cells, n_bins)
+            yield pa.RecordBatch.from_pydict({
+                "slot": np.full(len(cells), slot, dtype=np.int32), "node": arrays[5][uniq[at]],
+                "feature": feature.astype(np.int32), "bin": bin_of.astype(np.int32), **dict(zip(stat_cols, sums))})
+
     finder = make_split_finder(params, width)
-    bound = sum(min(len(t.pending) * n_features * max_bins,
-                    (train_rows if train_rows is not None else 1 << 62) * n_features)
-                for t in trees.values() if t.pending)
-    tasks = data.rdd.getNumPartitions()
-    if bound * tasks <= DRIVER_CELLS:
-        # Per-task histograms are already summed; adding them on the driver
-        # skips a shuffle when their total size is provably small.
-        pdf = hist.toPandas()
-        if not len(pdf):
-            return []
-        pdf = pdf.groupby(["slot", "node", "feature", "bin"], as_index=False)[stat_cols].sum()
-        return finder(pdf).to_dict("records")
-    summed = hist.groupBy("slot", "node", "feature", "bin").agg(
-        *[F.sum(c).alias(c) for c in stat_cols])
 
     def find_partition(frames):
         frames = [f for f in frames if len(f)]
         if frames:
             yield finder(pd.concat(frames, ignore_index=True))
 
+    summed = data.mapInArrow(histograms, hist_schema).groupBy("slot", "node", "feature", "bin").agg(
+        *[F.sum(c).alias(c) for c in stat_cols])
     # Each (slot, node) histogram lands whole in one partition; the search is
     # vectorised over all nodes of the partition.
-    return (summed.repartition("slot", "node")
-            .mapInPandas(find_partition, SPLIT_SCHEMA).collect())
-
-
-def apply_splits(trees: dict[int, Tree], splits: list, leaf_fn, max_depth: dict[int, int],
-                 level: int, leaf_budget: dict[int, int] | None = None) -> None:
-    """Turn split results into internal nodes and pending children or leaves."""
-    by_slot: dict[int, list] = {}
-    for r in splits:
-        by_slot.setdefault(r["slot"], []).append(r)
-    for slot, tree in trees.items():
-        results = sorted(by_slot.get(slot, []), key=lambda r: -r["gain"])
-        pending = tree.pending
-        tree.pending = {}
-        leaves_now = len(tree.leaves) + len(pending)
-        seen = set()
-        for r in results:
-            node = r["node"]
-            seen.add(node)
-            can_split = r["feature"] >= 0 and level < max_depth[slot]
-            if leaf_budget is not None and leaves_now >= leaf_budget[slot]:
-                can_split = False
-            if not can_split:
-                tree.leaves[node] = leaf_fn(slot, np.asarray(r["total"]))
-                continue
-            leaves_now += 1
-            tree.internal[node] = (r["feature"], r["thr"])
-            for child, st in ((2 * node + 1, r["left"]), (2 * node + 2, r["right"])):
-                st = np.asarray(st)
-                if level + 1 >= max_depth[slot]:
-                    tree.leaves[child] = leaf_fn(slot, st)
-                else:
-                    tree.pending[child] = st
-        for node, st in pending.items():
-            if node not in seen:
-                tree.leaves[node] = leaf_fn(slot, np.asarray(st))
+    return summed.repartition("slot", "node").mapInPandas(find_partition, SPLIT_SCHEMA).collect()
 
 
-def grow(data: DataFrame, n_features: int, width: int, stats_fn, slots: Sequence[int],
-         params: dict, leaf_fn, max_depth: dict[int, int],
-         leaf_budget: dict[int, int] | None = None, train_rows: int | None = None,
-         max_bins: int = 258) -> dict[int, Tree]:
-    """Grow one tree per slot, all slots in the same passes, one pass per level."""
-    trees = {s: Tree(pending={0: None}) for s in slots}
-    level = 0
-    while any(t.pending for t in trees.values()):
-        splits = level_pass(data, n_features, width, stats_fn, trees, params, train_rows, max_bins)
-        apply_splits(trees, splits, leaf_fn, max_depth, level, leaf_budget)
-        level += 1
-    return trees
+def choose_splits(found: dict[int, dict], max_depth: int, max_leaves: int | None) -> tuple[list[int], list[int]]:
+    """Nodes to split, always the open leaf of largest gain next, and those to search before that is final.
 
+    ``found`` holds the best split of every node searched so far. Leaves not searched yet are passed over; a
+    later call, with their splits known, may choose them before others.
+    """
+    def open_leaf(node):
+        if found[node]["feature"] >= 0:
+            heapq.heappush(leaves, (-found[node]["gain"], node))
+
+    chosen, unknown, leaves = [], [], []
+    if 0 not in found:
+        return [], [0] if max_depth > 0 else []
+    open_leaf(0)
+    while leaves and (max_leaves is None or len(chosen) + 1 < max_leaves):
+        node = heapq.heappop(leaves)[1]
+        chosen.append(node)
+        last = max_leaves is not None and len(chosen) + 1 >= max_leaves
+        if last or (node + 1).bit_length() >= max_depth:
+            continue
+        for child in (2 * node + 1, 2 * node + 2):
+            if child in found:
+                open_leaf(child)
+            else:
+                unknown.append(child)
+    return chosen, unknown
 
-ROWS_PER_PARTITION = 250_000
 
+def _partial_tree(found: dict[int, dict], chosen: list[int], pending: list[int], leaf_of) -> Tree:
+    tree = Tree(internal={n: (found[n]["feature"], found[n]["thr"]) for n in chosen},
+                pending=dict.fromkeys(pending))
+    inner, waiting = set(chosen), set(pending)
+    ends = {0: found[0]["total"] if 0 in found else None}
+    for n in chosen:
+        ends[2 * n + 1], ends[2 * n + 2] = found[n]["left"], found[n]["right"]
+    tree.leaves = {n: leaf_of(stats) for n, stats in ends.items() if n not in inner and n not in waiting}
+    return tree
 
-def size_partitions(df: DataFrame, n_rows: int, key: str = "_key") -> DataFrame:
-    """Hash-partition training rows by key into partitions of about ROWS_PER_PARTITION rows.
 
-    The layout then depends only on the keys, so repeated runs see the same
-    rows together, and small tables do not pay per-task overhead on every pass.
+def grow(data: DataFrame, n_features: int, width: int, stats_fn, slots: Sequence[int],
+         params: dict, leaf_fn, max_depth: dict[int, int],
+         max_leaves: dict[int, int | None] | None = None) -> dict[int, Tree]:
+    """Grow one tree per slot, all slots in the same passes.
+
+    The open leaf whose split gains most over the whole tree is split next, until ``max_leaves`` is reached.
+    One pass searches all leaves that could still be chosen, so a tree takes about as many passes as it has
+    levels, not one for each leaf. ``stats_fn(rows)`` gives a function from a slot to the statistics of the
+    rows and the mask of those that count.
     """
-    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
-    return df.repartition(parts, key)
+    budget = max_leaves or {}
+    found: dict[int, dict[int, dict]] = {s: {} for s in slots}
+    while True:
+        plans = {s: choose_splits(found[s], max_depth[s], budget.get(s)) for s in slots}
+        waiting = {s: _partial_tree(found[s], chosen, unknown, lambda _: [0.0])
+                   for s, (chosen, unknown) in plans.items() if unknown}
+        if not waiting:
+            break
+        nothing = {"feature": -1, "gain": 0.0, "total": [0.0] * width}
+        for s, tree in waiting.items():
+            found[s].update({node: nothing for node in tree.pending})
+        for r in split_pass(data, n_features, width, stats_fn, waiting, params):
+            found[r["slot"]][r["node"]] = r
+    return {s: _partial_tree(found[s], chosen, [], lambda stats, s=s: leaf_fn(
+        s, np.zeros(width) if stats is None else np.asarray(stats))) for s, (chosen, _) in plans.items()}
 
 
-def cut_lineage(df: DataFrame, previous: DataFrame | None, round_no: int, every: int,
-                materialise: bool = True) -> DataFrame:
-    """Cache ``df``; every ``every`` rounds also write a reliable checkpoint.
+ROWS_PER_PARTITION = 250_000
 
-    The checkpoint truncates the plan, so planning each later pass does not
-    grow with the number of rounds, and a lost executor recomputes from the
-    checkpoint files rather than from the first round. With
-    ``materialise=False`` the caller's next action fills the cache.
-    """
-    if every and round_no % every == 0:
-        checkpoint_dir(df.sparkSession)
-        staged = df.persist()
-        out = staged.checkpoint(eager=True).persist()
-        out.count()
-        staged.unpersist()
-    else:
-        out = df.persist()
-        if materialise:
-            out.count()
-    if previous is not None and materialise:
-        previous.unpersist()
-    return out
 
+def size_partitions(df: DataFrame, n_rows: int, key: str = "_key") -> DataFrame:
+    """Hash-partition training rows by key into partitions of about ROWS_PER_PARTITION rows.
 
-def model_to_json(model: dict) -> str:
-    return json.dumps(model)
+    The layout then depends only on the keys, so repeated runs see the same rows together.
+    """
+    return df.repartition(max(1, math.ceil(n_rows / ROWS_PER_PARTITION)), key)

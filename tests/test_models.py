@@ -180,3 +180,37 @@ def test_bucketizer_bins_match_linear_bins(spark):
     slow = {r.id: list(r.bins) for r in
             df.select("id", T.bins_array(["a", "b", "c"], cuts).alias("bins")).collect()}
     assert fast == slow
+
+
+def test_best_leaf_of_the_whole_tree_splits_next(spark):
+    # Made-up rows: the first split sets half the rows apart; all further gains are on their side, two levels deep.
+    rows = [(i, i / 64.0, float(i >= 32) * (10 + 4 * (i >= 48) + 2 * (i >= 56))
+             + float(8 <= i < 12) * 0.5) for i in range(64)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    prepared = B.prepare_rows(df, "id", F.col("y"), ["x"], {"x": [i / 64 for i in range(1, 64)]}, F.lit(T.ROLE_TRAIN))
+    params = B.BoostParams(objective="squared", rounds=1, max_depth=0, num_leaves=4, reg_lambda=0.0)
+    models, _ = B.fit_boosted(prepared, 1, [params], auc_roles=())
+    tree = models[0]["trees"][0][0]
+    assert set(tree["internal"]) == {"0", "2", "6"}
+    assert set(tree["leaves"]) == {"1", "5", "13", "14"}
+
+
+def test_splits_follow_gain_once_all_leaves_are_searched():
+    def split(gain):
+        return {"feature": 0 if gain else -1, "gain": gain}
+    found = {0: split(9.0)}
+    assert T.choose_splits({}, 3, 4) == ([], [0])
+    assert T.choose_splits(found, 3, 4) == ([0], [1, 2])
+    found |= {1: split(2.0), 2: split(5.0)}
+    assert T.choose_splits(found, 3, 4) == ([0, 2, 1], [5, 6])
+    found |= {5: split(3.0), 6: split(0.0)}
+    assert T.choose_splits(found, 3, 4) == ([0, 2, 5], [])
+    assert T.choose_splits(found, 2, None) == ([0, 2, 1], [])
+
+
+def test_margins_do_not_depend_on_checkpoints(spark):
+    df = _planted(spark)
+    rows = B.prepare_rows(df, "id", F.col("y"), ["x1", "x2"], _cuts(df), F.lit(T.ROLE_TRAIN))
+    often, seldom = (B.fit_boosted(rows, 2, [B.BoostParams(rounds=4, max_depth=2)], checkpoint_every=n)[1]
+                     for n in (2, 10))
+    assert [h[4] for h in often] == pytest.approx([h[4] for h in seldom], rel=1e-12)
