@@ -19,8 +19,6 @@ from eventide.models.prep import (
 from eventide.operators.quantiles import long_values, value_at_ranks, value_counts_of
 from eventide.operators.splits import ranked
 
-MAX_ONE_HOT_VALUES = 10_000
-
 
 def _clean(v):
     return None if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
@@ -56,23 +54,9 @@ def fit_max_scale(df: DataFrame, cols: Sequence[str]) -> MaxScalerModel:
     return MaxScalerModel.of(cols=list(cols), maxima=[_clean(r[c]) for c in cols])
 
 
-def fit_one_hot(df: DataFrame, col: str, prefix: str | None = None,
-                names: dict | None = None, values: Sequence | None = None) -> OneHotModel:
-    """One indicator per distinct value, sorted with NULL first, none dropped.
-
-    ``values`` fixes the value list instead of reading it from the data;
-    ``names`` maps values to column-name suffixes.
-    """
-    if values is None:
-        distinct = df.select(col).distinct()
-        n = distinct.count()
-        if n > MAX_ONE_HOT_VALUES:
-            raise ValueError(f"{col} has {n} distinct values; hash or bucket it instead")
-        found = [r[0] for r in distinct.collect()]
-        values = sorted(found, key=lambda v: (v is not None, v if v is not None else ""))
-    prefix = f"{col}_" if prefix is None else prefix
-    cols = [f"{prefix}{(names or {}).get(v, v) if v is not None else 'null'}" for v in values]
-    return OneHotModel.of(col=col, values=list(values), names=cols)
+def one_hot(col: str, values: Sequence, prefix: str, names: dict) -> OneHotModel:
+    """One 0/1 column for each of ``values``, named ``prefix`` and the value's entry in ``names``."""
+    return OneHotModel.of(col=col, values=list(values), names=[f"{prefix}{names[v]}" for v in values])
 
 
 def encoding_slots(df: DataFrame, cols: Sequence[str], categorical: Sequence[str]) -> DataFrame:

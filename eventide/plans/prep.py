@@ -112,9 +112,7 @@ def origin_one_hot(rows: DataFrame) -> DataFrame:
     """Origin name and one 0/1 column per origin, names sorted, none dropped."""
     named = rows.withColumn("origin_name", recode(F.col("origin"), ORIGIN_NAMES, "string"))
     names = sorted(ORIGIN_NAMES.values())
-    model = feat.fit_one_hot(named, "origin_name", prefix="origin_",
-                             names={n: n.lower() for n in names}, values=names)
-    return model.transform(named)
+    return feat.one_hot("origin_name", names, "origin_", {n: n.lower() for n in names}).transform(named)
 
 
 def fuel_origin_one_hot_table(spark: SparkSession, data_dir: str) -> DataFrame:
