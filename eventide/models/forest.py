@@ -27,23 +27,20 @@ def fit_forest(rows: DataFrame, n_features: int, n_classes: int, n_trees: int =
 
     Returns a list of trees whose leaves hold class probabilities.
     """
-    data = T.size_partitions(rows, rows.count()).persist()
-    data.count()
+    data = T.row_blocks(rows, rows.count(), n_features, slots=n_trees)
+    data = data._replace(table=data.table.persist())
     k = features_per_node or max(1, int(math.sqrt(n_features)))
     params = {str(t): {"criterion": "gini", "min_data": min_data, "features": None,
                        "features_per_node": k, "seed": seed, "round": 0}
               for t in range(n_trees)}
     depth = {t: max_depth for t in range(n_trees)}
 
-    def stats_fn(rows):
-        y = np.clip(rows.column("_y").to_numpy().astype(np.int64), 0, n_classes - 1)
-        keys, role = rows.column("_key").to_numpy(), rows.column("_role").to_numpy()
+    def stats_fn(block):
+        y = np.clip(block.y.astype(np.int64), 0, n_classes - 1)
 
         def of_tree(slot):
-            w = T.poisson_one(T.uniform(keys, seed, slot)) * (role == T.ROLE_TRAIN)
-            stats = np.zeros((len(y), n_classes))
-            stats[np.arange(len(y)), y] = w
-            return stats, w > 0
+            w = T.poisson_one(T.uniform(block.key, seed, slot)) * (block.role == T.ROLE_TRAIN)
+            return [w * (y == c) for c in range(n_classes)], w > 0
 
         return of_tree
 
@@ -51,9 +48,8 @@ def fit_forest(rows: DataFrame, n_features: int, n_classes: int, n_trees: int =
         total = float(np.sum(stats))
         return (np.asarray(stats) / total).tolist() if total > 0 else [1.0 / n_classes] * n_classes
 
-    grown = T.grow(data, n_features, n_classes, stats_fn, list(range(n_trees)), params, leaf_fn,
-                   depth)
-    data.unpersist()
+    grown = T.grow(data, n_classes, stats_fn, list(range(n_trees)), params, leaf_fn, depth)
+    data.table.unpersist()
     return [grown[t] for t in range(n_trees)]
 
 

@@ -214,3 +214,33 @@ def test_margins_do_not_depend_on_checkpoints(spark):
     often, seldom = (B.fit_boosted(rows, 2, [B.BoostParams(rounds=4, max_depth=2)], checkpoint_every=n)[1]
                      for n in (2, 10))
     assert [h[4] for h in often] == pytest.approx([h[4] for h in seldom], rel=1e-12)
+
+
+def test_trees_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    df = _planted(spark).withColumn("flag", (F.col("id") % 10 == 0).cast("double"))
+    role = F.when(F.col("id") % 5 == 1, T.ROLE_VALID).otherwise(T.ROLE_TRAIN)
+    noisy = F.when(F.col("id") % 7 == 0, 1 - F.col("y")).otherwise(F.col("y"))
+    rows = B.prepare_rows(df, "id", noisy, ["x1", "x2", "flag"], _cuts(df) | {"flag": [0.5]}, role)
+    trials = [B.BoostParams(rounds=3, max_depth=4, metric="auc"), B.BoostParams(rounds=3, max_depth=2, metric="auc")]
+    few = B.fit_boosted(rows, 3, trials)
+    monkeypatch.setattr(T, "CELLS_PER_TASK", 300)
+    many = B.fit_boosted(rows, 3, trials)
+    assert [[set(t["internal"]) for r in m["trees"] for t in r] for m in few[0]] == [
+        [set(t["internal"]) for r in m["trees"] for t in r] for m in many[0]]
+    values = [{h[:4]: h[4] for h in history} for _, history in (few, many)]
+    assert values[0] == pytest.approx(values[1], rel=1e-9)
+    scored = B.score_binned(rows.where(F.col("_role") == T.ROLE_VALID), many[0][0], 3, ["_y"])
+    auc = auc_value(scored.select("_y", F.col("probs")[1].alias("p")), "_y", "p")
+    assert values[1][0, 3, T.ROLE_VALID, "auc"] == pytest.approx(auc, rel=1e-9)
+
+
+def test_rounds_on_small_tables_take_few_jobs(spark):
+    df = _planted(spark)
+    rows = B.prepare_rows(df, "id", F.col("k"), ["x1", "x2"], _cuts(df), F.lit(T.ROLE_TRAIN)).persist()
+    jobs = []
+    for rounds in (1, 4):
+        spark.sparkContext.setJobGroup(f"boost-{rounds}", "boosting rounds")
+        B.fit_boosted(rows, 2, [B.BoostParams(objective="squared", rounds=rounds, max_depth=6)], auc_roles=())
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boost-{rounds}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[1] - jobs[0] <= 3 * 4
