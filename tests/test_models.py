@@ -244,3 +244,9 @@ def test_rounds_on_small_tables_take_few_jobs(spark):
         jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boost-{rounds}")))
     spark.sparkContext.setJobGroup("", "")
     assert jobs[1] - jobs[0] <= 3 * 4
+
+
+def test_gradients_come_from_few_tasks(spark):
+    from eventide.models.linear import in_few_tasks
+    rows = spark.range(1000).repartition(100)
+    assert in_few_tasks(rows, 1000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
