@@ -250,3 +250,12 @@ def test_gradients_come_from_few_tasks(spark):
     from eventide.models.linear import in_few_tasks
     rows = spark.range(1000).repartition(100)
     assert in_few_tasks(rows, 1000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_network_scores_rows_in_bounded_parts(monkeypatch):
+    spec = N.NetSpec(hidden=(4,), output="linear", loss="mse")
+    params, x = N.init_weights(3, spec), np.random.default_rng(0).normal(size=(20_000, 3))
+    whole, sizes, forward = N.forward(params, x, spec)[0], [], N.forward
+    monkeypatch.setattr(N, "forward", lambda p, part, *rest: sizes.append(len(part)) or forward(p, part, *rest))
+    assert N.predict(params, x, spec) == pytest.approx(whole)
+    assert max(sizes) <= 8192 and sum(sizes) == len(x)
