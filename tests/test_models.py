@@ -259,3 +259,21 @@ def test_network_scores_rows_in_bounded_parts(monkeypatch):
     monkeypatch.setattr(N, "forward", lambda p, part, *rest: sizes.append(len(part)) or forward(p, part, *rest))
     assert N.predict(params, x, spec) == pytest.approx(whole)
     assert max(sizes) <= 8192 and sum(sizes) == len(x)
+
+
+def test_large_tables_use_every_core(spark, monkeypatch):
+    df = _planted(spark)
+    rows = B.prepare_rows(df, "id", F.col("y"), ["x1", "x2"], _cuts(df), F.lit(T.ROLE_TRAIN))
+    n = df.count()
+    assert T.row_blocks(rows, n, 2).tasks == 1
+    monkeypatch.setattr(T, "CELLS_PER_TASK", 2 * n - 1)
+    assert T.row_blocks(rows, n, 2).tasks == spark.sparkContext.defaultParallelism
+
+
+def test_only_paths_to_open_leaves_are_searched():
+    found = {n: {"feature": 0, "thr": t} for n, t in ((0, 4), (1, 2), (2, 6), (5, 5))}
+    tree = T._open_tree(found, [11, 12])
+    assert (set(tree.internal), set(tree.leaves), set(tree.pending)) == ({0, 2, 5}, {1, 6}, {11, 12})
+    bins, arrays = np.arange(9).reshape(-1, 1), tree.compact(1)
+    assert arrays[5][T.route(bins, arrays)].tolist() == [1, 1, 1, 1, 1, 11, 12, 6, 6]
+    assert arrays[5][T.route(bins, arrays, np.array([8, 5, 0]))].tolist() == [6, 11, 1]
