@@ -182,6 +182,14 @@ def test_bucketizer_bins_match_linear_bins(spark):
     assert fast == slow
 
 
+def test_plans_of_many_binned_features_stay_short(spark):
+    names = [f"x{i}" for i in range(60)]
+    df = spark.range(3).select("id", *[F.col("id").cast("double").alias(c) for c in names])
+    binned = T.with_bins(df, names, dict.fromkeys(names, [0.5, 1.5]), ["id"])
+    assert {r.id: list(r._bins) for r in binned.collect()} == {i: [i + 1] * 60 for i in range(3)}
+    assert "CASE WHEN" not in binned._jdf.queryExecution().executedPlan().toString()
+
+
 def test_best_leaf_of_the_whole_tree_splits_next(spark):
     # Made-up rows: the first split sets half the rows apart; all further gains are on their side, two levels deep.
     rows = [(i, i / 64.0, float(i >= 32) * (10 + 4 * (i >= 48) + 2 * (i >= 56))
