@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,6 +279,36 @@ def test_large_tables_use_every_core(spark, monkeypatch):
     assert T.row_blocks(rows, n, 2).tasks == spark.sparkContext.defaultParallelism
 
 
+def test_trees_read_only_rows_that_count(spark, monkeypatch):
+    df = _planted(spark).withColumn("flag", (F.col("id") % 10 == 0).cast("double"))
+    role = F.when(F.col("id") % 2 == 1, T.ROLE_VALID).otherwise(T.ROLE_TRAIN)
+    rows = B.prepare_rows(df, "id", F.col("y"), ["x1", "x2", "flag"], _cuts(df) | {"flag": [0.5]}, role)
+    trial, n_read, grow = B.BoostParams(rounds=2, max_depth=3, subsample=0.5), [], T.grow
+    whole = B.fit_boosted(rows, 3, [trial])[1]
+
+    def counting(data, *rest):
+        n_read.append(data.table.agg(F.sum(F.length("roles") / 4)).first()[0])
+        return grow(data, *rest)
+
+    monkeypatch.setattr(T, "grow", counting)
+    monkeypatch.setattr(T, "CELLS_PER_TASK", 300)
+    history = B.fit_boosted(rows, 3, [trial])[1]
+    assert max(n_read) < 0.35 * df.count()
+    assert [h[4] for h in history] == pytest.approx([h[4] for h in whole], rel=1e-9)
+
+
+def test_trees_share_the_rows_they_have_in_common():
+    bins = np.array([[1, 2, 3, 1], [1, 1, 2, 1]], dtype=np.uint16)
+    columns = (np.arange(4), np.zeros(4, np.int32), np.zeros(4), bins, np.zeros(4))
+    block = T.Block([pa.scalar(c.tobytes(), pa.binary()) for c in columns], 2)
+    layout = T.BinLayout(np.array([0, 4, 7]), [-1, 1])
+    mask = np.array([True, False, True, True])
+    counted = block.counted(mask, layout)
+    assert block.counted(mask, layout) is counted and block.counted(~mask, layout) is not counted
+    assert (counted.rows.tolist(), counted.bins[0].tolist()) == ([0, 2, 3], [1, 3, 1])
+    assert (counted.rare_rows.tolist(), counted.rare_bins.tolist()) == ([1], [2])
+
+
 def test_only_paths_to_open_leaves_are_searched():
     found = {n: {"feature": 0, "thr": t} for n, t in ((0, 4), (1, 2), (2, 6), (5, 5))}
     tree = T._open_tree(found, [11, 12])
