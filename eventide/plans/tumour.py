@@ -66,7 +66,7 @@ def _test_scores(binned: DataFrame, model: dict) -> DataFrame:
 
 
 def fit_leafwise(spark: SparkSession, data_dir: str):
-    rows = split_rows(spark, data_dir)
+    rows = split_rows(spark, data_dir).persist()
     binned, cuts = _binned(rows)
     models, history = B.fit_boosted(binned, len(FEATURES), [LEAFWISE])
     model = models[0]

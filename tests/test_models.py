@@ -1,6 +1,7 @@
 """Planted-signal and invariant tests of the trainers, searches and monitors."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from eventide.models import trees as T
 from eventide.models.tuning import Dim, median_prune, random_trials, tpe_propose
 from eventide.operators import monitor as M
 from eventide.operators.metrics import auc_value
+from eventide.plans import tumour
 
 
 def _planted(spark, n=400, seed=3):
@@ -309,6 +311,16 @@ def test_trees_share_the_rows_they_have_in_common():
     assert (counted.rare_rows.tolist(), counted.rare_bins.tolist()) == ([1], [2])
 
 
+def test_split_tumour_rows_are_worked_out_once(spark, tmp_path, monkeypatch):
+    ids = spark.range(60)
+    values = [(F.col("id") * (i + 1) % 17).cast("double").alias(c) for i, c in enumerate(tumour.FEATURES)]
+    ids.select(F.col("id").alias("sample_id"), *values).write.parquet(f"{tmp_path}/tumour_features.parquet")
+    ids.select(F.col("id").alias("sample_id"), (F.col("id") % 2).alias("diagnosis")).write.parquet(
+        f"{tmp_path}/tumour_labels.parquet")
+    monkeypatch.setattr(tumour, "LEAFWISE", replace(tumour.LEAFWISE, rounds=1))
+    assert tumour.fit_leafwise(spark, str(tmp_path))[0].is_cached
+
+
 def test_only_paths_to_open_leaves_are_searched():
     found = {n: {"feature": 0, "thr": t} for n, t in ((0, 4), (1, 2), (2, 6), (5, 5))}
     tree = T._open_tree(found, [11, 12])
