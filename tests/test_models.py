@@ -15,7 +15,7 @@ from eventide.models import trees as T
 from eventide.models.tuning import Dim, median_prune, random_trials, tpe_propose
 from eventide.operators import monitor as M
 from eventide.operators.metrics import auc_value
-from eventide.plans import tumour
+from eventide.plans import tumour, wholesale
 
 
 def _planted(spark, n=400, seed=3):
@@ -321,6 +321,14 @@ def test_split_tumour_rows_are_worked_out_once(spark, tmp_path, monkeypatch):
     assert tumour.fit_leafwise(spark, str(tmp_path))[0].is_cached
 
 
+def test_split_customers_are_worked_out_once(spark):
+    customers = spark.range(60).withColumnRenamed("id", "customer_id")
+    amounts = [(F.col("customer_id") % 7).alias(c) for c in wholesale.FEATURES]
+    rows = customers.select("*", (F.col("customer_id") % 2).alias("label"), F.lit("train").alias("split"), *amounts)
+    wholesale._binned(rows)
+    assert rows.is_cached
+
+
 def test_only_paths_to_open_leaves_are_searched():
     found = {n: {"feature": 0, "thr": t} for n, t in ((0, 4), (1, 2), (2, 6), (5, 5))}
     tree = T._open_tree(found, [11, 12])
